@@ -3,12 +3,13 @@
 Names arrive spelled differently by each feed: accents, periods, case,
 padding and bookmaker nicknames.  A *name key* makes them comparable:
 lower-case, trimmed, periods removed, accents folded (Unicode NFKD with
-combining marks dropped), then mapped through the alias table.
+combining marks dropped), then mapped through the alias table.  The *clean
+name* shown in tables is trimmed, period-free and accent-folded, case kept.
 
 Folding accents is the one step Spark has no built-in for, so it runs as a
-vectorised pandas UDF over the *distinct* names only and is joined back; the
-number of distinct spellings grows with the number of players, not with the
-number of rows.
+vectorised pandas UDF over the *distinct* spellings only, giving a small name
+dictionary that is joined back; the number of distinct spellings grows with
+the number of players, not with the number of rows.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from courtline.operators.joins import join_dimension
-
-
 # Ship this module's functions to Python workers by value, so the UDF runs
 # even where the package is installed on the driver only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DICTIONARY_COLUMNS = ["raw_name", "clean_name", "name_key"]
+
 
 def _fold(text: str | None) -> str | None:
     if text is None:
@@ -63,32 +63,47 @@ def alias_table(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("alias").agg(F.min("canonical").alias("canonical"))
 
 
-def name_dictionary(raw_names: DataFrame, aliases: DataFrame, raw_col: str = "raw_name") -> DataFrame:
-    """Map each distinct raw spelling to its name key.
+def name_dictionary(spellings: DataFrame, aliases: DataFrame, raw_col: str = "raw_name") -> DataFrame:
+    """Map each distinct raw spelling to its clean name and name key.
+
+    ``spellings`` holds the spellings in ``raw_col`` (repeats allowed).
+    Returns ``raw_name, clean_name, name_key``, one row per distinct non-null
+    spelling.  The alias table is a small lookup; the planner broadcasts it
+    when its size allows.
+    """
+    distinct = spellings.select(F.col(raw_col).alias("raw_name")).where(F.col("raw_name").isNotNull()).distinct()
+    folded = distinct.select(
+        "raw_name",
+        fold_accents(display_spelling(F.col("raw_name"))).alias("clean_name"),
+        fold_accents(key_spelling(F.col("raw_name"))).alias("_folded"),
+    )
+    mapped = folded.join(alias_table(aliases), folded["_folded"] == F.col("alias"), "left")
+    return mapped.select("raw_name", "clean_name", F.coalesce("canonical", "_folded").alias("name_key"))
+
+
+def with_name_key(df: DataFrame, raw_col: str, aliases: DataFrame | None = None,
+                  dictionary: DataFrame | None = None, out_col: str = "name_key") -> DataFrame:
+    """Add the name key of ``raw_col``.
 
-    ``raw_names`` holds the spellings in ``raw_col`` (repeats allowed).
-    Returns ``raw_col, name_key``, one row per distinct non-null spelling.
+    Pass a prepared ``dictionary`` (see ``name_dictionary``) to reuse it;
+    otherwise one is built from the distinct spellings of ``df``.
     """
-    distinct = raw_names.select(raw_col).where(F.col(raw_col).isNotNull()).distinct()
-    folded = distinct.withColumn("_folded", fold_accents(key_spelling(F.col(raw_col))))
-    mapped = join_dimension(folded, alias_table(aliases), folded["_folded"] == F.col("alias"), "left")
-    return mapped.select(raw_col, F.coalesce("canonical", "_folded").alias("name_key"))
-
-
-def with_name_key(df: DataFrame, raw_col: str, aliases: DataFrame, out_col: str = "name_key") -> DataFrame:
-    """Add the name key of ``raw_col`` to every row of ``df``."""
-    dictionary = name_dictionary(df.select(F.col(raw_col).alias("_raw")), aliases, "_raw")
-    dictionary = dictionary.withColumnRenamed("name_key", out_col)
-    joined = join_dimension(df, dictionary, df[raw_col] == F.col("_raw"), "left")
-    return joined.drop("_raw")
-
-
-def with_clean_display_name(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
-    """Add the trimmed, period-free, accent-folded spelling of ``raw_col`` (case kept)."""
-    spellings = df.select(F.col(raw_col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    cleaned = spellings.withColumn("_clean", fold_accents(display_spelling(F.col("_raw"))))
-    joined = join_dimension(df, cleaned, df[raw_col] == F.col("_raw"), "left")
-    return joined.drop("_raw").withColumnRenamed("_clean", out_col)
+    if dictionary is None:
+        dictionary = name_dictionary(df.select(F.col(raw_col).alias("raw_name")), aliases)
+    d = dictionary.select(F.col("raw_name").alias("_raw"), F.col("name_key").alias(out_col))
+    return df.join(d, df[raw_col] == d["_raw"], "left").drop("_raw")
+
+
+def with_clean_name(df: DataFrame, raw_col: str, out_col: str, aliases: DataFrame | None = None,
+                    dictionary: DataFrame | None = None, key_col: str | None = None) -> DataFrame:
+    """Add the clean spelling of ``raw_col`` (and, with ``key_col``, its name key)."""
+    if dictionary is None:
+        dictionary = name_dictionary(df.select(F.col(raw_col).alias("raw_name")), aliases)
+    cols = [F.col("raw_name").alias("_raw"), F.col("clean_name").alias(out_col)]
+    if key_col:
+        cols.append(F.col("name_key").alias(key_col))
+    d = dictionary.select(*cols)
+    return df.join(d, df[raw_col] == d["_raw"], "left").drop("_raw")
 
 
 # Generational suffixes shown in capitals.

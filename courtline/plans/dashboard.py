@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.names import display_name, with_name_key
 from courtline.functions.parsing import format_minutes, season_start_year
-from courtline.operators.joins import join_dimension
 from courtline.operators.windows import top_n_per_group
+from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.settlement import keyed_player_games
 from courtline.schema import DEFAULT_RUN_DATE
 from courtline.sources.schedule import schedule_table
@@ -18,17 +18,17 @@ PICK_COLUMNS = ["market", "name_key", "display_name", "line", "over_price", "und
                 "recommendation", "proba", "quoted_at"]
 
 
-def picks_of_day(pick_log: DataFrame, aliases: DataFrame, run_date: str) -> DataFrame:
+def picks_of_day(pick_log: DataFrame, dictionary: DataFrame, run_date: str) -> DataFrame:
     """The day's actionable picks, the latest per (market, name key); prices as logged."""
     day = pick_log.where((F.to_date("quoted_at") == F.to_date(F.lit(run_date)))
                          & F.col("recommendation").isin("Over", "Under"))
-    keyed = with_name_key(day, "player", aliases)
+    keyed = with_name_key(day, "player", dictionary=dictionary)
     latest = top_n_per_group(keyed, ["market", "name_key"], [F.desc("quoted_at")], 1)
     return latest.withColumn("display_name", display_name(F.col("name_key"))).select(*PICK_COLUMNS)
 
 
 def todays_picks(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return picks_of_day(read_table(spark, root, "pick_log"), read_table(spark, root, "name_aliases"), run_date)
+    return picks_of_day(read_table(spark, root, "pick_log"), name_dictionary_table(spark, root), run_date)
 
 
 def available_players(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -38,12 +38,12 @@ def available_players(spark: SparkSession, root: str, run_date: str = DEFAULT_RU
 
 def _picked_games(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     """Played games before the run day, in its season, of players picked today."""
-    aliases = read_table(spark, root, "name_aliases")
+    names = name_dictionary_table(spark, root)
     keys = todays_picks(spark, root, run_date).select("name_key").distinct()
     d = F.to_date(F.lit(run_date))
-    games = keyed_player_games(read_table(spark, root, "box_scores"), aliases, drop_ambiguous=False)
+    games = keyed_player_games(read_table(spark, root, "box_scores"), names, drop_ambiguous=False)
     games = games.where((F.col("game_date") < d) & (F.col("season_start_year") == season_start_year(d)))
-    return join_dimension(games, keys, "name_key", "left_semi")
+    return games.join(keys, "name_key", "left_semi")
 
 
 def recent_form(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -51,7 +51,7 @@ def recent_form(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE
     games = _picked_games(spark, root, run_date)
     ranked = top_n_per_group(games, ["name_key"], [F.desc("game_date"), F.desc("game_id")], 3, "game_rank")
     teams = read_table(spark, root, "franchises").select(F.col("team_code").alias("_code"), "team_name")
-    named = join_dimension(ranked, teams, ranked["team"] == F.col("_code"), "left")
+    named = ranked.join(teams, ranked["team"] == F.col("_code"), "left")
     return named.select(
         "name_key", F.col("game_rank").cast("int"), "game_id", "game_date", "team_name",
         format_minutes(F.col("min")).alias("minutes"), "pts", "reb", "ast",
@@ -62,15 +62,15 @@ def recent_form(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE
 
 def player_cards(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Card data per player picked today: resized headshot, team, logo and today's matchup."""
-    aliases = read_table(spark, root, "name_aliases")
+    names = name_dictionary_table(spark, root)
     keys = todays_picks(spark, root, run_date).select("name_key").distinct()
     d = F.to_date(F.lit(run_date))
-    games = keyed_player_games(read_table(spark, root, "box_scores"), aliases, drop_ambiguous=False).where(
+    games = keyed_player_games(read_table(spark, root, "box_scores"), names, drop_ambiguous=False).where(
         F.col("game_date") < d)
-    games = join_dimension(games, keys, "name_key", "left_semi")
+    games = games.join(keys, "name_key", "left_semi")
     latest = top_n_per_group(games, ["name_key"], [F.desc("game_date"), F.desc("game_id")], 1).select(
         "name_key", F.col("team").alias("team_code"))
-    heads = with_name_key(read_table(spark, root, "headshots"), "player", aliases)
+    heads = with_name_key(read_table(spark, root, "headshots"), "player", dictionary=names)
     resized = F.replace(F.replace(F.col("image_url"), F.lit("h=80"), F.lit("h=254")), F.lit("w=110"), F.lit("w=350"))
     images = heads.groupBy("name_key").agg(F.min(resized).alias("image_url"))
     teams = read_table(spark, root, "franchises").select("team_code", "team_name", "logo_url")
@@ -81,6 +81,5 @@ def player_cards(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
                     F.col("opponent")).alias("matchup"))
     today = today.groupBy("team_code").agg(F.min("matchup").alias("matchup"))
     cards = keys.join(latest, "name_key", "left").join(images, "name_key", "left")
-    cards = join_dimension(cards, teams, "team_code", "left")
-    cards = join_dimension(cards, today, "team_code", "left")
+    cards = cards.join(teams, "team_code", "left").join(today, "team_code", "left")
     return cards.select("name_key", "image_url", "team_code", "team_name", "logo_url", "matchup")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtline.operators.joins import join_dimension
 from courtline.operators.windows import (capped_season_means, form_features, next_event,
                                          top_n_per_group)
+from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.features import (ORDER, long_features, pivot_history, wide_features,
                                       with_season)
 from courtline.schema import DEFAULT_SEASON, PLAYER_STATS
@@ -23,9 +24,14 @@ PLAYER_FEATURE_TABLE = "clean_player_data"
 RAW_PLAYER_TABLE = "raw_player_games"
 
 
-def clean_player_games(box_scores: DataFrame) -> DataFrame:
-    """Played player-games (minutes and all statistics present) with season columns."""
-    return with_season(played_games(player_games(box_scores)))
+def clean_player_games(box_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Played player-games (minutes and all statistics present) with season columns and name key."""
+    return with_season(played_games(player_games(box_scores, dictionary=dictionary)))
+
+
+def player_games_of(spark: SparkSession, root: str) -> DataFrame:
+    """Played player-games of the feeds under ``root``."""
+    return clean_player_games(read_table(spark, root, "box_scores"), name_dictionary_table(spark, root))
 
 
 def player_feature_rows(games: DataFrame) -> DataFrame:
@@ -38,7 +44,8 @@ def player_feature_rows(games: DataFrame) -> DataFrame:
 def box_score_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw player-game table (latest payload per game) and return it."""
     path = f"{store_dir(spark, root)}/{RAW_PLAYER_TABLE}"
-    overwrite(player_games(read_table(spark, root, "box_scores")), path)
+    games = player_games(read_table(spark, root, "box_scores"), dictionary=name_dictionary_table(spark, root))
+    overwrite(games.select(*PLAYER_GAME_COLUMNS), path)
     return spark.read.parquet(path).select(*PLAYER_GAME_COLUMNS)
 
 
@@ -49,8 +56,7 @@ def player_features_backfill(spark: SparkSession, root: str, until: str | None =
     season; returns the stored table.  ``until`` (exclusive) limits the games,
     used to seed a store before daily runs.
     """
-    games = clean_player_games(read_table(spark, root, "box_scores"))
-    rows = player_feature_rows(games)
+    rows = player_feature_rows(player_games_of(spark, root))
     if until is not None:
         rows = rows.where(F.col("game_date") < F.to_date(F.lit(until)))
     path = f"{store_dir(spark, root)}/{PLAYER_FEATURE_TABLE}"
@@ -58,7 +64,7 @@ def player_features_backfill(spark: SparkSession, root: str, until: str | None =
     return read_stored(spark, path).select(*PLAYER_FEATURE_COLUMNS)
 
 
-def player_features_for_day(spark: SparkSession, box_scores: DataFrame, stored: DataFrame | None,
+def player_features_for_day(box_scores: DataFrame, dictionary: DataFrame, stored: DataFrame | None,
                             day: str) -> DataFrame:
     """Feature rows of one day's games, from that day's payloads and the stored history.
 
@@ -66,7 +72,7 @@ def player_features_for_day(spark: SparkSession, box_scores: DataFrame, stored:
     the day's players: their season so far and their three latest games.
     """
     d = F.to_date(F.lit(day))
-    today = clean_player_games(box_scores.where(F.col("game_date") == d))
+    today = clean_player_games(box_scores.where(F.col("game_date") == d), dictionary).drop("name_key")
     if stored is None:
         history = None
     else:
@@ -100,7 +106,8 @@ def player_features_daily(spark: SparkSession, root: str, day: str | None = None
     if stored is None:
         player_features_backfill(spark, root, until=day)
         stored = read_stored(spark, path)
-    rows = player_features_for_day(spark, read_table(spark, root, "box_scores"), stored, day)
+    rows = player_features_for_day(read_table(spark, root, "box_scores"), name_dictionary_table(spark, root),
+                                   stored, day)
     append_new_keys(spark, rows, path, PLAYER_KEY, partition_by="season_start_year")
     stored = read_stored(spark, path)
     return stored.where(F.col("game_date") == F.to_date(F.lit(day))).select(*PLAYER_FEATURE_COLUMNS)
@@ -111,7 +118,7 @@ CAPPED_COLUMNS = ["game_id", "player_id", "game_date"] + [f"{f}_season_capped" f
 
 def capped_season_table(spark: SparkSession, root: str) -> DataFrame:
     """Season means over at most five earlier games from the latest season among them."""
-    games = clean_player_games(read_table(spark, root, "box_scores"))
+    games = player_games_of(spark, root)
     out = capped_season_means(games, "player_id", ORDER, "season_start_year", PLAYER_STATS)
     return out.select(*CAPPED_COLUMNS)
 
@@ -125,21 +132,21 @@ def next_game_form_rows(games: DataFrame) -> DataFrame:
 
 
 def next_game_form(spark: SparkSession, root: str) -> DataFrame:
-    games = clean_player_games(read_table(spark, root, "box_scores"))
+    games = player_games_of(spark, root)
     out = next_game_form_rows(games)
     return out.select("game_id", "player_id", "game_date", "season_start_year", *FORM_COLUMNS)
 
 
 def next_game_features(spark: SparkSession, root: str) -> DataFrame:
     """Each player-game with the id and date of the player's next game."""
-    games = clean_player_games(read_table(spark, root, "box_scores"))
+    games = player_games_of(spark, root)
     out = next_event(games, "player_id", ORDER, {"game_id": "next_game_id", "game_date": "next_game_date"})
     return out.select("game_id", "player_id", "game_date", "next_game_id", "next_game_date")
 
 
 def latest_player_rows(spark: SparkSession, root: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Most recent player-game of each player in a season, with its form means."""
-    games = clean_player_games(read_table(spark, root, "box_scores"))
+    games = player_games_of(spark, root)
     form = next_game_form_rows(games).where(F.col("season_start_year") == season)
     latest = top_n_per_group(form, ["player_id"], [F.desc("game_date"), F.desc("game_id")], 1)
     return latest.select("player_id", "season_start_year", "game_id", "game_date", "player", "team",

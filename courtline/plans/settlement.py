@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions.money import settle_result
 from courtline.functions.names import with_name_key
 from courtline.operators.windows import top_n_per_group
+from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.players import clean_player_games
 from courtline.schema import DEFAULT_SEASON, MARKET_STATS
 from courtline.session import store_dir
@@ -22,9 +23,9 @@ ALERT_TABLE = "accuracy_alerts"
 ACCURACY_FLOOR = 0.524
 
 
-def keyed_player_games(box_scores: DataFrame, aliases: DataFrame, drop_ambiguous: bool = True) -> DataFrame:
+def keyed_player_games(box_scores: DataFrame, dictionary: DataFrame, drop_ambiguous: bool = True) -> DataFrame:
     """Played player-games with a name key; a key shared by two players on one day is dropped."""
-    games = with_name_key(clean_player_games(box_scores), "player", aliases)
+    games = clean_player_games(box_scores, dictionary)
     if not drop_ambiguous:
         return games
     w = Window.partitionBy("name_key", "game_date")
@@ -32,11 +33,11 @@ def keyed_player_games(box_scores: DataFrame, aliases: DataFrame, drop_ambiguous
     return games.withColumn("_amb", ambiguous).where(~F.col("_amb")).drop("_amb")
 
 
-def actionable_picks(pick_log: DataFrame, aliases: DataFrame) -> DataFrame:
+def actionable_picks(pick_log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Latest Over/Under pick per (market, name key, day); a later no-bet never cancels a bet."""
     bets = pick_log.where(F.col("recommendation").isin("Over", "Under")).withColumn(
         "pick_day", F.to_date("quoted_at"))
-    keyed = with_name_key(bets, "player", aliases)
+    keyed = with_name_key(bets, "player", dictionary=dictionary)
     return top_n_per_group(keyed, ["market", "name_key", "pick_day"], [F.desc("quoted_at")], 1)
 
 
@@ -58,9 +59,9 @@ def settle(picks: DataFrame, games: DataFrame) -> DataFrame:
 
 def settled_picks(spark: SparkSession, root: str) -> DataFrame:
     """Every actionable logged pick of every season, graded."""
-    aliases = read_table(spark, root, "name_aliases")
-    picks = actionable_picks(read_table(spark, root, "pick_log"), aliases)
-    return settle(picks, keyed_player_games(read_table(spark, root, "box_scores"), aliases))
+    names = name_dictionary_table(spark, root)
+    picks = actionable_picks(read_table(spark, root, "pick_log"), names)
+    return settle(picks, keyed_player_games(read_table(spark, root, "box_scores"), names))
 
 
 def season_bounds(season: int) -> tuple[str, str]:
@@ -110,9 +111,9 @@ def daily_settlement(spark: SparkSession, root: str, day: str | None = None) ->
     """Grade one day's picks, append new keys to the outcome table, then refresh that day's accuracy and alerts."""
     day = str(day or latest_settled_day(spark, root))
     d = F.to_date(F.lit(day))
-    aliases = read_table(spark, root, "name_aliases")
-    picks = actionable_picks(read_table(spark, root, "pick_log").where(F.to_date("quoted_at") == d), aliases)
-    games = keyed_player_games(read_table(spark, root, "box_scores").where(F.col("game_date") == d), aliases)
+    names = name_dictionary_table(spark, root)
+    picks = actionable_picks(read_table(spark, root, "pick_log").where(F.to_date("quoted_at") == d), names)
+    games = keyed_player_games(read_table(spark, root, "box_scores").where(F.col("game_date") == d), names)
     rows = settle(picks, games)
     store = store_dir(spark, root)
     path = f"{store}/{OUTCOME_TABLE}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.names import with_clean_display_name
+from courtline.functions.names import with_clean_name
 from courtline.functions.parsing import parse_minutes
 from courtline.schema import BOX_SCORE_FIELDS, DOUBLE_STATS, PLAYER_STATS
 
@@ -62,15 +62,17 @@ def raw_player_games(box_scores: DataFrame) -> DataFrame:
     return flat.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
 
 
-def player_games(box_scores: DataFrame) -> DataFrame:
+def player_games(box_scores: DataFrame, aliases: DataFrame | None = None,
+                 dictionary: DataFrame | None = None) -> DataFrame:
     """The raw player-game table: one row per player per game with cleaned names.
 
-    Columns follow ``PLAYER_GAME_COLUMNS``; players who did not play stay, with
-    null minutes.
+    Columns follow ``PLAYER_GAME_COLUMNS`` plus ``name_key``; players who did
+    not play stay, with null minutes.  Give the alias table or a prepared name
+    dictionary.
     """
     raw = raw_player_games(box_scores)
-    named = with_clean_display_name(raw, "raw_name", "player")
-    return named.select(*PLAYER_GAME_COLUMNS)
+    named = with_clean_name(raw, "raw_name", "player", aliases, dictionary, key_col="name_key")
+    return named.select(*PLAYER_GAME_COLUMNS, "name_key")
 
 
 def played_games(games: DataFrame) -> DataFrame:

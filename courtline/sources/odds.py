@@ -17,7 +17,7 @@ QUARANTINE_COLUMNS = ["event_id", "bookmaker", "market", "player", "side", "pric
 
 def _normalised_outcomes(prop_quotes: DataFrame) -> DataFrame:
     return prop_quotes.select(
-        "event_id", "bookmaker", "market", F.trim("player").alias("player"),
+        "event_id", "bookmaker", "market", F.trim("player").alias("player"), F.col("player").alias("raw_player"),
         F.lower(F.trim("side")).alias("side_norm"), "side", "price",
         parse_price(F.col("price")).alias("price_value"),
         "point", "fetched_at", "commence_time",
@@ -34,18 +34,24 @@ def unreadable_outcomes(prop_quotes: DataFrame) -> DataFrame:
     return bad.select(*QUARANTINE_COLUMNS).distinct()
 
 
-def _folded(prop_quotes: DataFrame) -> DataFrame:
+def _folded(prop_quotes: DataFrame, aliases: DataFrame | None = None,
+            dictionary: DataFrame | None = None) -> DataFrame:
     """Readable outcome rows folded to one row per quote key, with min and max price per side.
 
     The fold is a plain aggregation, so Spark combines map-side before the
-    shuffle and exact repeats collapse for free.
+    shuffle and exact repeats collapse for free.  With an alias table or name
+    dictionary the rows also get their name key (a function of the player).
     """
     rows = _normalised_outcomes(prop_quotes).where(
         F.col("side_norm").isin("over", "under") & F.col("point").isNotNull()
     )
+    keys = list(QUOTE_KEY)
+    if aliases is not None or dictionary is not None:
+        rows = with_name_key(rows, "raw_player", aliases, dictionary)
+        keys.append("name_key")
     over = F.when(F.col("side_norm") == "over", F.col("price_value"))
     under = F.when(F.col("side_norm") == "under", F.col("price_value"))
-    return rows.groupBy(*QUOTE_KEY).agg(
+    return rows.groupBy(*keys).agg(
         F.min(over).alias("over_min"), F.max(over).alias("over_max"),
         F.min(under).alias("under_min"), F.max(under).alias("under_max"),
         F.max("commence_time").alias("commence_time"),
@@ -68,17 +74,18 @@ def quarantine(prop_quotes: DataFrame) -> DataFrame:
     return unreadable_outcomes(prop_quotes).unionByName(conflicting_quotes(prop_quotes))
 
 
-def fold_quotes(prop_quotes: DataFrame, aliases: DataFrame) -> DataFrame:
+def fold_quotes(prop_quotes: DataFrame, aliases: DataFrame | None = None,
+                dictionary: DataFrame | None = None) -> DataFrame:
     """One quote per (event, book, market, trimmed player, line, fetch) with its Over and Under prices."""
-    folded = _folded(prop_quotes).where(
+    folded = _folded(prop_quotes, aliases, dictionary).where(
         ((F.col("over_min") == F.col("over_max")) | F.col("over_min").isNull())
         & ((F.col("under_min") == F.col("under_max")) | F.col("under_min").isNull())
     )
     quotes = folded.select(
-        *QUOTE_KEY, F.col("over_min").alias("over_price"), F.col("under_min").alias("under_price"),
+        *QUOTE_KEY, "name_key", F.col("over_min").alias("over_price"), F.col("under_min").alias("under_price"),
         F.to_date("fetched_at").alias("quote_day"), "commence_time",
     )
-    return with_name_key(quotes, "player", aliases).select(*QUOTE_COLUMNS)
+    return quotes.select(*QUOTE_COLUMNS)
 
 
 def last_quote_per_day(quotes: DataFrame) -> DataFrame:

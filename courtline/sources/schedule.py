@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.parsing import schedule_date
-from courtline.operators.joins import join_dimension
 
 BODY = r'(?s)<tbody[^>]*class="Table__TBODY"[^>]*>(.*?)(?:</tbody>|$)'
 ROW = r"(?s)<tr[^>]*>(.*?)</tr>"
@@ -53,8 +52,8 @@ def schedule_table(pages: DataFrame, franchises: DataFrame, run_date: str) -> Da
     codes = franchises.select(F.col("site_code"), F.col("team_code"))
     team_map = codes.select(F.col("site_code").alias("_ts"), F.col("team_code").alias("_tc"))
     opp_map = codes.select(F.col("site_code").alias("_os"), F.col("team_code").alias("_oc"))
-    mapped = join_dimension(rows, team_map, rows["team"] == F.col("_ts"), "left")
-    mapped = join_dimension(mapped, opp_map, mapped["opponent"] == F.col("_os"), "left")
+    mapped = rows.join(team_map, rows["team"] == F.col("_ts"), "left")
+    mapped = mapped.join(opp_map, mapped["opponent"] == F.col("_os"), "left")
     away = F.col("marker").contains("@")
     return mapped.select(
         F.coalesce("_tc", "team").alias("team"),
