@@ -73,10 +73,17 @@ def feature_mutual_information(spark: SparkSession, root: str, cutoff: float = M
     return mi.select("feature", "mi", (F.col("mi") > cutoff).alias("kept"))
 
 
+_SELECTED: dict = {}
+
+
 def selected_features(spark: SparkSession, root: str, cutoff: float = MI_CUTOFF) -> list[str]:
-    """Names of the features kept by mutual information, in model order."""
-    kept = {r[0] for r in feature_mutual_information(spark, root, cutoff).where("kept").select("feature").collect()}
-    return [f for f in MODEL_FEATURES if f in kept]
+    """Names of the features kept by mutual information, in model order (computed once per session)."""
+    key = (spark.sparkContext.applicationId, root, cutoff)
+    if key not in _SELECTED:
+        mi = feature_mutual_information(spark, root, cutoff)
+        kept = {r[0] for r in mi.where("kept").select("feature").collect()}
+        _SELECTED[key] = [f for f in MODEL_FEATURES if f in kept]
+    return _SELECTED[key]
 
 
 def feature_quantile_bins(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
