@@ -19,7 +19,8 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "courtline", conf: dict | None = None) -> SparkSession:
+                  app_name: str = "courtline", conf: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     On a cluster, leave ``master`` to spark-submit and size
@@ -30,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        settings["spark.driver.memory"] = driver_memory
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
