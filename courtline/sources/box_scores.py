@@ -19,7 +19,7 @@ def _side(name: str):
     )
 
 
-def _sides(box_scores: DataFrame) -> DataFrame:
+def player_sides(box_scores: DataFrame) -> DataFrame:
     """One row per (payload, side) with the side's team code and player array."""
     return box_scores.select(
         "game_id", "game_date", "fetched_at",
@@ -38,7 +38,7 @@ def raw_player_games(box_scores: DataFrame) -> DataFrame:
 
     Identical repeated payloads give one row per (game_id, player_id).
     """
-    sides = _sides(latest_payloads(box_scores))
+    sides = player_sides(latest_payloads(box_scores))
     players = sides.select(
         "game_id", "game_date", "team", F.explode("players").alias("p")
     )
@@ -85,6 +85,6 @@ def played_games(games: DataFrame) -> DataFrame:
 
 def box_score_names(box_scores: DataFrame) -> DataFrame:
     """Every raw player spelling in any payload, as ``raw_name``."""
-    sides = _sides(box_scores)
+    sides = player_sides(box_scores)
     players = sides.select(F.explode("players").alias("p"))
     return players.select(F.concat(F.col("p.firstName"), F.lit(" "), F.col("p.familyName")).alias("raw_name"))
