@@ -9,6 +9,7 @@ from courtline.operators.joins import join_dimension
 from courtline.operators.windows import (capped_season_means, form_features, next_event,
                                          top_n_per_group)
 from courtline.plans.dictionary import name_dictionary_table
+from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES
 from courtline.plans.features import (ORDER, long_features, pivot_history, wide_features,
                                       with_season)
 from courtline.schema import DEFAULT_SEASON, PLAYER_STATS
@@ -151,3 +152,12 @@ def latest_player_rows(spark: SparkSession, root: str, season: int = DEFAULT_SEA
     latest = top_n_per_group(form, ["player_id"], [F.desc("game_date"), F.desc("game_id")], 1)
     return latest.select("player_id", "season_start_year", "game_id", "game_date", "player", "team",
                          *[f"{f}_three_gm_form" for f in PLAYER_STATS])
+
+
+# Reference SQL (DuckDB) of next_game_features.
+NEXT_GAME_SQL = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + """
+SELECT game_id, player_id, game_date,
+       lead(game_id) OVER w AS next_game_id, lead(game_date) OVER w AS next_game_date
+FROM played
+WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
+"""
