@@ -45,23 +45,28 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
     fresh = fresh.persist()
     count = fresh.count()
     if count:
-        writer = fresh.write.mode("append")
-        if partition_by is not None:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        _writer(fresh, partition_by, "append").parquet(path)
     fresh.unpersist()
     return count
 
 
+def _writer(rows: DataFrame, partition_by: str | None, mode: str):
+    """Writer that groups rows by partition value first.
+
+    The rebalance hint lets adaptive execution split a large partition value
+    over several tasks and merge small ones, so each partition folder gets a
+    few well-sized files instead of one file per task.
+    """
+    if partition_by is None:
+        return rows.write.mode(mode)
+    return rows.hint("rebalance", partition_by).write.mode(mode).partitionBy(partition_by)
+
+
 def overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the stored table at ``path`` with ``rows``."""
-    writer = rows.write.mode("overwrite")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    _writer(rows, partition_by, "overwrite").parquet(path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions of ``path`` that ``rows`` holds."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
