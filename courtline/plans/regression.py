@@ -23,7 +23,7 @@ from courtline.plans.scoring import aligned_wide, slate_features
 from courtline.plans.selection import forecast_metrics, selected_features
 from courtline.plans.training import TRAINING_ORDER, random_split, split_training
 from courtline.schema import DEFAULT_RUN_DATE, MODEL_FEATURES
-from courtline.session import store_dir
+from courtline.session import shared_dir, store_dir
 
 KEY = ["game_id", "player_id"]
 RIDGE_ALPHA = 1.0
@@ -34,6 +34,9 @@ SEARCH_SEED = 42
 # own rate, and only the winner is refit with the full number of trees.
 SEARCH_ROUNDS = 10
 SEARCH_PARALLELISM = 8
+# Boosting state is checkpointed to the shared folder every this many rounds,
+# which keeps the lineage of a 1,000-round fit short.
+CHECKPOINT_INTERVAL = 10
 
 # Search space of the boosted points model.
 GRID = {
@@ -145,7 +148,7 @@ def boosted_estimator(setting: dict, trees: int, seed: int = SEARCH_SEED) -> GBT
         stepSize=setting["learning_rate"], maxDepth=mllib_depth(setting),
         minInstancesPerNode=setting["min_child_samples"], subsamplingRate=setting["subsample"],
         featureSubsetStrategy=str(setting["colsample"]) if setting["colsample"] < 1 else "all",
-        seed=seed, checkpointInterval=-1)
+        seed=seed, checkpointInterval=CHECKPOINT_INTERVAL)
 
 
 def draw_settings(draws: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
@@ -227,6 +230,7 @@ def fit_boosted(spark: SparkSession, root: str, setting: dict | None = None, tre
         except Exception:
             pass
     setting = setting or best_setting(spark, root)
+    shared_dir(spark)
     train, _ = train_test(spark, root)
     model = boosted_estimator(setting, trees).fit(assembled(train))
     model.write().overwrite().save(path)
