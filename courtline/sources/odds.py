@@ -58,9 +58,9 @@ def _folded(prop_quotes: DataFrame, aliases: DataFrame | None = None,
     )
 
 
-def conflicting_quotes(prop_quotes: DataFrame) -> DataFrame:
-    """Quote keys whose one side carries two different parsed prices."""
-    folded = _folded(prop_quotes)
+def conflicting_quotes(prop_quotes: DataFrame, folded: DataFrame | None = None) -> DataFrame:
+    """Quote keys whose one side carries two different parsed prices (from ``folded`` when given)."""
+    folded = _folded(prop_quotes) if folded is None else folded
     bad = folded.where((F.col("over_min") != F.col("over_max")) | (F.col("under_min") != F.col("under_max")))
     return bad.select(
         "event_id", "bookmaker", "market", "player", F.lit(None).cast("string").alias("side"),
@@ -69,15 +69,26 @@ def conflicting_quotes(prop_quotes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(prop_quotes: DataFrame) -> DataFrame:
+def quarantine(prop_quotes: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """All rows kept out of the quote log, each with a reason."""
-    return unreadable_outcomes(prop_quotes).unionByName(conflicting_quotes(prop_quotes))
+    return unreadable_outcomes(prop_quotes).unionByName(conflicting_quotes(prop_quotes, folded))
+
+
+def fold_outcomes(prop_quotes: DataFrame, aliases: DataFrame | None = None,
+                  dictionary: DataFrame | None = None) -> DataFrame:
+    """Readable outcome rows folded per quote key with the min and max price of each side."""
+    return _folded(prop_quotes, aliases, dictionary)
 
 
 def fold_quotes(prop_quotes: DataFrame, aliases: DataFrame | None = None,
-                dictionary: DataFrame | None = None) -> DataFrame:
-    """One quote per (event, book, market, trimmed player, line, fetch) with its Over and Under prices."""
-    folded = _folded(prop_quotes, aliases, dictionary).where(
+                dictionary: DataFrame | None = None, folded: DataFrame | None = None) -> DataFrame:
+    """One quote per (event, book, market, trimmed player, line, fetch) with its Over and Under prices.
+
+    Pass ``folded`` (from ``fold_outcomes``) to reuse one aggregation for the
+    quotes and the conflict check.
+    """
+    folded = _folded(prop_quotes, aliases, dictionary) if folded is None else folded
+    folded = folded.where(
         ((F.col("over_min") == F.col("over_max")) | F.col("over_min").isNull())
         & ((F.col("under_min") == F.col("under_max")) | F.col("under_min").isNull())
     )
