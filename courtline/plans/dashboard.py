@@ -9,6 +9,7 @@ from courtline.functions.names import display_name, with_name_key
 from courtline.functions.parsing import format_minutes, season_start_year
 from courtline.operators.windows import top_n_per_group
 from courtline.plans.dictionary import name_dictionary_table
+from courtline.plans.reference_sql import DISPLAY_NAME_SQL
 from courtline.plans.settlement import keyed_player_games
 from courtline.schema import DEFAULT_RUN_DATE
 from courtline.sources.schedule import schedule_table
@@ -83,3 +84,18 @@ def player_cards(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
     cards = keys.join(latest, "name_key", "left").join(images, "name_key", "left")
     cards = cards.join(teams, "team_code", "left").join(today, "team_code", "left")
     return cards.select("name_key", "image_url", "team_code", "team_name", "logo_url", "matchup")
+
+
+# Reference SQL (DuckDB) of todays_picks for the default run date.
+TODAYS_PICKS_SQL = f"""
+WITH aliases AS (SELECT alias, min(canonical) AS canonical FROM name_aliases GROUP BY alias),
+keyed AS (
+  SELECT p.*, coalesce(a.canonical, strip_accents(replace(trim(lower(p.player)), '.', ''))) AS name_key
+  FROM pick_log p LEFT JOIN aliases a ON a.alias = strip_accents(replace(trim(lower(p.player)), '.', ''))
+  WHERE CAST(p.quoted_at AS DATE) = DATE '{DEFAULT_RUN_DATE}' AND p.recommendation IN ('Over', 'Under'))
+SELECT market, name_key, {DISPLAY_NAME_SQL.format(key="name_key")} AS display_name, line, over_price,
+       under_price, recommendation, proba, quoted_at
+FROM keyed
+QUALIFY row_number() OVER (PARTITION BY market, name_key ORDER BY quoted_at DESC) = 1
+"""
+

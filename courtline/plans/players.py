@@ -161,3 +161,44 @@ SELECT game_id, player_id, game_date,
 FROM played
 WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
 """
+
+
+def _feature_sql() -> str:
+    """Reference SQL (DuckDB) of the clean player table, built per statistic."""
+    windows = ", ".join(
+        f"CASE WHEN count({f}) OVER prev = 3 THEN avg({f}) OVER prev END AS {f}_three, avg({f}) OVER season AS {f}_season"
+        for f in PLAYER_STATS)
+    parts = " UNION ALL ".join(
+        f"SELECT game_id, player_id, '{f}' AS stat, game_date, team, player, season, season_start_year, "
+        f"CAST({f} AS DOUBLE) AS value, coalesce({f}_three, 0) AS three_gm_avg, coalesce({f}_season, 0) AS season_avg, "
+        f"coalesce({f}_season - {f}_three, 0) AS momentum FROM feats"
+        for f in PLAYER_STATS)
+    return "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + f""",
+feats AS (
+  SELECT *, strip_accents(replace(trim(raw_name), '.', '')) AS player,
+         CAST(season_start_year AS VARCHAR) || '-' || CAST(season_start_year + 1 AS VARCHAR) AS season, {windows}
+  FROM played
+  WINDOW prev AS (PARTITION BY player_id ORDER BY game_date, game_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+         season AS (PARTITION BY player_id, season_start_year ORDER BY game_date, game_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+{parts}
+"""
+
+
+# Reference SQL (DuckDB) of player_features_backfill.
+PLAYER_FEATURES_SQL = _feature_sql()
+
+# Reference SQL (DuckDB) of capped_season_means.
+CAPPED_SEASON_MEANS_SQL = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + """,
+staged AS (
+  SELECT game_id, player_id, game_date, """ + ", ".join(
+    f"avg({f}) OVER capped AS c_{f}" for f in PLAYER_STATS) + """
+  FROM played
+  WINDOW capped AS (PARTITION BY player_id, season_start_year ORDER BY game_date, game_id
+                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT game_id, player_id, game_date, """ + ", ".join(
+    f"lag(c_{f}) OVER w AS {f}_season_capped" for f in PLAYER_STATS) + """
+FROM staged
+WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
+"""
+

@@ -84,3 +84,33 @@ closing AS (
   QUALIFY row_number() OVER (PARTITION BY market, name_key, quote_day
                              ORDER BY fetched_at DESC, bookmaker, point, player) = 1)
 """
+
+# Latest actionable pick per market, name key and day, graded against that day's game.
+SETTLED_PICKS_CTES = """
+picks AS (
+  SELECT p.*, coalesce(a.canonical, strip_accents(replace(trim(lower(p.player)), '.', ''))) AS name_key,
+         CAST(p.quoted_at AS DATE) AS pick_day
+  FROM pick_log p LEFT JOIN aliases a ON a.alias = strip_accents(replace(trim(lower(p.player)), '.', ''))
+  WHERE p.recommendation IN ('Over', 'Under')),
+latest_picks AS (
+  SELECT * FROM picks
+  QUALIFY row_number() OVER (PARTITION BY market, name_key, pick_day ORDER BY quoted_at DESC) = 1),
+graded AS (
+  SELECT l.market, l.name_key AS player, l.line,
+         CASE l.market WHEN 'points' THEN g.pts WHEN 'rebounds' THEN g.reb
+                       WHEN 'assists' THEN g.ast WHEN 'threes_made' THEN g.fgthree_m END AS actual,
+         g.game_date, l.recommendation, l.proba, l.quoted_at, l.over_price, l.under_price
+  FROM latest_picks l JOIN keyed_games g ON g.name_key = l.name_key AND g.game_date = l.pick_day),
+settled AS (
+  SELECT market, player, line, actual, game_date,
+         CASE WHEN line > actual THEN 'Under' ELSE 'Over' END AS result,
+         recommendation, proba, quoted_at, over_price, under_price
+  FROM graded WHERE actual IS NOT NULL)
+"""
+
+# Display name of a name key: words capitalised, generational suffixes upper-case.
+DISPLAY_NAME_SQL = (
+    "array_to_string(list_transform(list_filter(string_split({key}, ' '), lambda w: w <> ''), "
+    "lambda w: CASE WHEN w IN ('ii', 'iii', 'iv') THEN upper(w) ELSE upper(left(w, 1)) || lower(substr(w, 2)) END), ' ')"
+)
+

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.money import bet_risk, to_win_profit
-from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES
+from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES, SETTLED_PICKS_CTES
 from courtline.plans.settlement import settled_picks
 
 
@@ -37,22 +37,7 @@ def total_roi(spark: SparkSession, root: str) -> DataFrame:
     return roi_columns(priced_bets(settled_picks(spark, root)), ["market"])
 
 
-_SETTLED_BETS = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + """,
-picks AS (
-  SELECT p.*, coalesce(a.canonical, strip_accents(replace(trim(lower(p.player)), '.', ''))) AS name_key,
-         CAST(p.quoted_at AS DATE) AS pick_day
-  FROM pick_log p LEFT JOIN aliases a ON a.alias = strip_accents(replace(trim(lower(p.player)), '.', ''))
-  WHERE p.recommendation IN ('Over', 'Under')),
-latest AS (
-  SELECT * FROM picks
-  QUALIFY row_number() OVER (PARTITION BY market, name_key, pick_day ORDER BY quoted_at DESC) = 1),
-settled AS (
-  SELECT l.market, l.name_key, g.game_date, l.recommendation, l.over_price, l.under_price,
-         CASE WHEN l.line > (CASE l.market WHEN 'points' THEN g.pts WHEN 'rebounds' THEN g.reb
-                                           WHEN 'assists' THEN g.ast WHEN 'threes_made' THEN g.fgthree_m END)
-              THEN 'Under' ELSE 'Over' END AS result
-  FROM latest l JOIN keyed_games g ON g.name_key = l.name_key AND g.game_date = l.pick_day
-  WHERE l.market IN ('points', 'rebounds', 'assists', 'threes_made')),
+_SETTLED_BETS = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + ",\n" + SETTLED_PICKS_CTES.strip() + """,
 priced AS (
   SELECT *, CASE WHEN recommendation = 'Over' THEN over_price ELSE under_price END AS price FROM settled),
 bets AS (

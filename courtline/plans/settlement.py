@@ -10,6 +10,7 @@ from courtline.functions.names import with_name_key
 from courtline.operators.windows import top_n_per_group
 from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.players import clean_player_games
+from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES, SETTLED_PICKS_CTES
 from courtline.schema import DEFAULT_SEASON, MARKET_STATS
 from courtline.session import store_dir
 from courtline.sources.store import append_new_keys, overwrite, read_stored
@@ -124,3 +125,23 @@ def daily_settlement(spark: SparkSession, root: str, day: str | None = None) ->
     alerts = alerts_of(accuracy)
     append_new_keys(spark, alerts, f"{store}/{ALERT_TABLE}", ["market", "game_date"])
     return day_rows.select(*OUTCOME_COLUMNS)
+
+
+_SETTLED = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + ",\n" + SETTLED_PICKS_CTES.strip() + "\n"
+
+# Reference SQL (DuckDB) of season_settlement for the default season.
+SEASON_SETTLEMENT_SQL = _SETTLED + f"""
+SELECT * FROM settled
+WHERE game_date BETWEEN DATE '{DEFAULT_SEASON}-10-01' AND DATE '{DEFAULT_SEASON + 1}-09-30'
+"""
+
+# Reference SQL (DuckDB) of daily_accuracy.
+DAILY_ACCURACY_SQL = _SETTLED + """
+SELECT market, game_date, count(*) AS bets, count(*) FILTER (WHERE result = recommendation) AS correct,
+       count(*) FILTER (WHERE result = recommendation) / count(*) AS accuracy
+FROM settled GROUP BY market, game_date
+"""
+
+# Reference SQL (DuckDB) of accuracy_alerts.
+ACCURACY_ALERTS_SQL = "SELECT * FROM (" + DAILY_ACCURACY_SQL + f") WHERE accuracy < {ACCURACY_FLOOR}"
+

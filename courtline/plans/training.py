@@ -12,6 +12,7 @@ from courtline.operators.windows import skip_first_n
 from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.features import ORDER, wide_features
 from courtline.plans.players import clean_player_games
+from courtline.plans.reference_sql import CLOSING_QUOTES_CTES, PLAYED_PLAYER_GAMES_CTES
 from courtline.plans.settlement import keyed_player_games
 from courtline.plans.teams import opponent_pairs_of, team_wide_features
 from courtline.schema import MODEL_FEATURES, PLAYER_STATS
@@ -41,7 +42,8 @@ def labelled_quotes(prop_quotes: DataFrame, box_scores: DataFrame, dictionary: D
                      F.col(stat).alias("pts"))
     joined = quotes.join(g, ["name_key", "quote_day"])
     labelled = joined.withColumn("over", over_label(F.col("point"), F.col("pts")))
-    events = games.select("player_id", F.col("game_date").alias("t"), "game_id")
+    history = keyed_player_games(box_scores, dictionary, drop_ambiguous=False)
+    events = history.select("player_id", F.col("game_date").alias("t"), "game_id")
     anchors = labelled.withColumnRenamed("quote_day", "t")
     prior = prior_event_id(events, anchors, "player_id", "t", "game_id", "prior_game_id")
     return prior.withColumnRenamed("t", "quote_day").select(*LABELLED_COLUMNS)
@@ -146,3 +148,15 @@ def random_split(df: DataFrame, keys: list[str], seed: int = 42, test_share: flo
 def random_holdout(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return random_split(training_wide(spark, root), ["game_id", "player_id"], seed).select(
         "game_id", "player_id", "split")
+
+
+# Reference SQL (DuckDB) of labelled_odds.
+LABELLED_ODDS_SQL = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + ",\n" + CLOSING_QUOTES_CTES.strip() + """
+SELECT c.name_key, c.quote_day, c.point, c.over_price, c.under_price, c.fetched_at, g.game_id, g.player_id, g.pts,
+       CASE WHEN g.pts > c.point THEN 1 ELSE 0 END AS over,
+       (SELECT p.game_id FROM played p WHERE p.player_id = g.player_id AND p.game_date < c.quote_day
+        ORDER BY p.game_date DESC, p.game_id DESC LIMIT 1) AS prior_game_id
+FROM closing c JOIN keyed_games g ON g.name_key = c.name_key AND g.game_date = c.quote_day
+WHERE c.market = 'player_points'
+"""
+
