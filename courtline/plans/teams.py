@@ -120,3 +120,39 @@ def team_form_rows(team_logs: DataFrame) -> DataFrame:
     """Every flattened team-game with form means that include the game itself."""
     games = with_season(team_games(team_logs))
     return form_features(games, "team_id", ORDER, "season_start_year", TEAM_FORM_STATS)
+
+
+def _team_log_sql() -> str:
+    """Reference SQL (DuckDB) of team_log_flatten: cells looked up by their header in each payload."""
+    headers = {"game_id": "GAME_ID", "game_date": "GAME_DATE", "team_id": "TEAM_ID", "team": "TEAM_ABBREVIATION",
+               "team_name": "TEAM_NAME", "season_id": "SEASON_ID", "matchup": "MATCHUP", "wl": "WL",
+               "min": "MIN", "fgm": "FGM", "fga": "FGA", "fg_pct": "FG_PCT", "fgthree_m": "FG3M",
+               "fgthree_a": "FG3A", "fgthree__pct": "FG3_PCT", "ftm": "FTM", "fta": "FTA", "ft_pct": "FT_PCT",
+               "oreb": "OREB", "dreb": "DREB", "reb": "REB", "ast": "AST", "stl": "STL", "blk": "BLK",
+               "tov": "TOV", "pf": "PF", "pts": "PTS", "plus_minus": "PLUS_MINUS"}
+    doubles = {"fg_pct", "fgthree__pct", "ft_pct", "plus_minus"}
+    cols = []
+    for out in TEAM_GAME_COLUMNS:
+        cell = f"r[list_position(list_transform(h, lambda x: upper(x)), '{headers[out]}')]"
+        if out == "game_date":
+            cols.append(f"TRY_CAST(trim({cell}) AS DATE) AS {out}")
+        elif out in doubles:
+            cols.append(f"TRY_CAST(trim({cell}) AS DOUBLE) AS {out}")
+        elif out == "team_id" or out in TEAM_STATS:
+            cols.append(f"TRY_CAST(trim({cell}) AS BIGINT) AS {out}")
+        else:
+            cols.append(f"{cell} AS {out}")
+    return f"""
+WITH sets AS (
+  SELECT fetch_id, fetched_at, payload.resultSets[1].headers AS h, unnest(payload.resultSets[1].rowSet) AS r
+  FROM team_logs),
+typed AS (SELECT fetch_id, fetched_at, {", ".join(cols)} FROM sets)
+SELECT {", ".join(TEAM_GAME_COLUMNS)} FROM typed
+WHERE game_id IS NOT NULL AND team_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_id, team_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+
+# Reference SQL (DuckDB) of team_log_flatten.
+TEAM_LOG_SQL = _team_log_sql()
+
