@@ -202,3 +202,21 @@ FROM staged
 WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
 """
 
+# Reference SQL (DuckDB) of box_score_flatten: every player of the latest payload, cleaned names.
+BOX_SCORE_FLATTEN_SQL = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + """
+SELECT game_id, game_date, team, player_id, strip_accents(replace(trim(raw_name), '.', '')) AS player,
+       """ + ", ".join(PLAYER_STATS) + """
+FROM dedup
+"""
+
+# Reference SQL (DuckDB) of next_game_form.
+NEXT_GAME_FORM_SQL = "WITH " + PLAYED_PLAYER_GAMES_CTES.strip() + """
+SELECT game_id, player_id, game_date, season_start_year, """ + ", ".join(
+    [f"CASE WHEN count({f}) OVER recent = 3 THEN avg({f}) OVER recent END AS {f}_three_gm_form" for f in PLAYER_STATS]
+    + [f"avg({f}) OVER season AS {f}_season_form" for f in PLAYER_STATS]) + """
+FROM played
+WINDOW recent AS (PARTITION BY player_id ORDER BY game_date, game_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+       season AS (PARTITION BY player_id, season_start_year ORDER BY game_date, game_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+

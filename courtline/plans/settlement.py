@@ -145,3 +145,8 @@ FROM settled GROUP BY market, game_date
 # Reference SQL (DuckDB) of accuracy_alerts.
 ACCURACY_ALERTS_SQL = "SELECT * FROM (" + DAILY_ACCURACY_SQL + f") WHERE accuracy < {ACCURACY_FLOOR}"
 
+# Reference SQL (DuckDB) of daily_settlement for its default day, the latest day with a graded pick.
+DAILY_SETTLEMENT_SQL = _SETTLED + """
+SELECT * FROM settled WHERE game_date = (SELECT max(game_date) FROM settled)
+"""
+
