@@ -220,3 +220,13 @@ WINDOW recent AS (PARTITION BY player_id ORDER BY game_date, game_id ROWS BETWEE
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+# Reference SQL (DuckDB) of latest_player_rows for the default season.
+LATEST_PLAYER_ROWS_SQL = "SELECT player_id, season_start_year, game_id, game_date, player, team, " + ", ".join(
+    f"{f}_three_gm_form" for f in PLAYER_STATS) + " FROM (" + NEXT_GAME_FORM_SQL.replace(
+    "SELECT game_id, player_id, game_date, season_start_year, ",
+    "SELECT game_id, player_id, game_date, season_start_year, team, "
+    "strip_accents(replace(trim(raw_name), '.', '')) AS player, ", 1) + f""")
+WHERE season_start_year = {DEFAULT_SEASON}
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC) = 1
+"""
+
