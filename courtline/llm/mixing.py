@@ -128,6 +128,12 @@ def mix_sources(docs: DataFrame, size: Column | None = None, share: float = 1.5,
     return placed.select("doc", "source", "size", "source_size", "target", (F.col("copies") + (rank <= F.col("extra")).cast("long")).alias("copies"))
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them."""
+    taken = mix_sources(docs).where("copies > 0").select(F.explode(F.array_repeat("doc", F.col("copies").cast("int"))).alias("doc"))
+    return taken.select("doc.*")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a mix of all documents takes of each: its size, its source's size and target, and the words taken."""
     sizes = settle(read_table(spark, sf_dir, "documents").select("doc_id", "source", word_count().alias("words")), "document-sizes")

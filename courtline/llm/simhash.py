@@ -118,6 +118,20 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS)
     return marked.join(rooted.join(least, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row, that of the smallest ``doc_id``, for each group of near duplicates.
+
+    Rows without a ``doc_id`` stay, as nothing tells them apart.
+    """
+    own = F.col("doc_id") == F.col("component_id")
+    ids = settle(near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("known_id"))
+                 .agg(F.bool_or(own).alias("first"), F.count("*").alias("n")).where("not first or n > 1"), "duplicate-ids")
+    later, repeated = ids.where("not first").select("known_id"), ids.where("first").select("known_id")
+    match = F.col("doc_id") == F.col("known_id")
+    left = docs.join(later, match, "left_anti")
+    return left.join(repeated, match, "left_anti").union(left.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))
+
+
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint in hex and its group of near duplicates."""
     groups = near_duplicates(read_table(spark, sf_dir, "documents"))
