@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and Golay-code keys.
 
-A 64-bit fingerprint is cut into segments of 23, 23 and 18 bits.  If two fingerprints
+A 64-bit fingerprint is cut into segments of 22, 21 and 21 bits.  If two fingerprints
 differ in at most 4 bits, then in some two segments together they differ in at most 2:
 either one segment is equal, or two segments differ in one bit each.  Equal segments
 are keys themselves.  For the other case the binary Golay code helps: it places a
 codeword within 3 bits of every 23-bit word, and a word has at most 6 codewords within
 4 bits.  If x and y differ in one bit, then the codeword nearest to x is within 4 bits
 of y, and the reverse.  So pairs (nearest codeword of one segment, nearby codeword of
-another), both ways round, share a key.
+another), both ways round, match.  The third segment then differs in at most 2 bits, so one
+of three parts of it is equal; each part makes such a pair a key of its own.  That keeps
+keys so telling that chance meetings stay rare as the number of fingerprints grows.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from courtline.sources.tables import read_table
 
 #: Generator polynomial of the binary Golay code (23, 12).
 GOLAY = 0b101011100011
-SEGMENTS = (0, 23), (23, 23), (46, 18)
+SEGMENTS = (0, 22), (22, 21), (43, 21)
 MOST_BITS = 4
 #: Hashes whose bits are counted at once.
 COUNTED = 65_536
@@ -86,8 +88,12 @@ def search_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     segments = [(bits.view("u8") >> np.uint64(at) & np.uint64((1 << n) - 1)).astype("i8") for at, n in SEGMENTS]
     near = [nearby_codewords(x) for x in segments]
     columns = [(k << 32 | x)[:, None] for k, x in enumerate(segments)]
-    for k, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2), len(SEGMENTS)):
-        columns += [k << 32 | near[i][:, :1] << 12 | near[j], k << 32 | near[i] << 12 | near[j][:, :1]]
+    for i, j in combinations(range(len(SEGMENTS)), 2):
+        pairs = np.concatenate([near[i][:, :1] << 12 | near[j], near[i] << 12 | near[j][:, :1]], axis=1)
+        (rest,) = {0, 1, 2} - {i, j}
+        for part in range(3):  # of 7 bits, the last one of what is left
+            equal = segments[rest] >> 7 * part & (127 if part < 2 else 255)
+            columns.append(len(SEGMENTS) + 3 * rest + part << 32 | equal[:, None] << 24 | pairs)
     keys = np.sort(np.concatenate(columns, axis=1), axis=1)
     new = np.concatenate([np.ones((len(keys), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
     return keys[new], np.repeat(np.arange(len(keys)), new.sum(axis=1))

@@ -47,15 +47,13 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         """Add ``words`` to the known ones; most are letters and perhaps a closing mark."""
-        if len(self.words) > self.MOST_WORDS:
-            self.words.clear()
         if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
         parts = {}
         for word in words:
             found = self._LETTERS_AND_MARK.fullmatch(word) if self.marks_apart and "Σ" not in word else None
             parts[word] = (found[1].lower(), found[2]) if found else (word, "")
-        new = list({piece for pair in parts.values() for piece in pair} - self.pieces.keys())
+        new = list({piece for pair in parts.values() for piece in pair}.difference(self.pieces))
         self.pieces.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._ids(new))))
         for word, (letters, mark) in parts.items():
             self.words[word] = self.pieces[letters] + self.pieces[mark]
@@ -66,8 +64,10 @@ class Encoder:
             return [np.array(ids, "<u4") for ids in self._ids(texts)]
         out = []
         for text in texts:
+            if len(self.words) > self.MOST_WORDS:
+                self.words.clear()
             words = text.replace("\n", " ").split(" ")
-            if unknown := set(words) - self.words.keys():
+            if unknown := set(words).difference(self.words):
                 self._learn(unknown)
             out.append(np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4"))
         return out

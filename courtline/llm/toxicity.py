@@ -110,7 +110,7 @@ class Landmarks:
         A bound on the likeness, from the greatest weight that any landmark gives a
         subsequence, rules most words out before the kernel is worked out.
         """
-        new = words - self.clean - self.alike.keys()
+        new = words.difference(self.clean).difference(self.alike)
         if len(self.clean) > KNOWN_WORDS:
             self.clean.clear()
         forms = defaultdict(list)
@@ -138,7 +138,7 @@ class Landmarks:
         self.learn(set().union(*words))
         none, out = np.empty((0, self.features.shape[1])), []
         for text, own in zip(lowered, words):
-            if not (hits := own & self.alike.keys()):
+            if not (hits := own.intersection(self.alike)):
                 out.append(none)
                 continue
             rows = []

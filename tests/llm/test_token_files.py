@@ -29,6 +29,9 @@ def test_encoder_equals_tokenizer_on_whole_texts():
     definition = tokenizer_definition()
     plain = Tokenizer.from_str(definition)
     assert Encoder(definition).words_apart
+    forgetful = Encoder(definition)
+    forgetful.MOST_WORDS = forgetful.MOST_PIECES = 3
+    assert [x.tolist() for x in forgetful.encode(TEXTS)] == [x.tolist() for x in Encoder(definition).encode(TEXTS)]
     assert [x.tolist() for x in Encoder(definition).encode(TEXTS)] == [plain.encode(x, add_special_tokens=False).ids for x in TEXTS]
 
 
