@@ -7,7 +7,6 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import regex
 
 WORD_FILE = "word_bpe_49k.json"
 
@@ -24,8 +23,8 @@ class Encoder:
     each distinct word goes to the tokenizer once.  The others get whole texts.
     """
 
-    MOST_WORDS, MOST_PIECES = 300_000, 1_000_000
-    _LETTERS_AND_MARK = regex.compile(r"(\p{L}+)([.,;:!?]?)")
+    MOST_WORDS, MOST_PIECES = 500_000, 1_000_000
+    _MARKS, _TOGETHER = tuple(".,;:!?"), 500
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
@@ -49,28 +48,42 @@ class Encoder:
         """Add ``words`` to the known ones; most are letters and perhaps a closing mark."""
         if len(self.pieces) > self.MOST_PIECES:
             self.pieces.clear()
-        parts = {}
+        parts, new = {}, {}
         for word in words:
-            found = self._LETTERS_AND_MARK.fullmatch(word) if self.marks_apart and "Σ" not in word else None
-            parts[word] = (found[1].lower(), found[2]) if found else (word, "")
-        new = list({piece for pair in parts.values() for piece in pair}.difference(self.pieces))
-        self.pieces.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._ids(new))))
+            if self.marks_apart and "Σ" not in word and (word.isalpha() or word[-1:] in self._MARKS and word[:-1].isalpha()):
+                letters, mark = (word.lower(), "") if word.isalpha() else (word[:-1].lower(), word[-1])
+            else:
+                letters, mark = "", word
+            parts[word] = letters, mark
+            for piece in (letters, mark):
+                if piece not in self.pieces:
+                    new[piece] = None
+        spelled = [x for x in new if x.isalpha()]
+        for at in range(0, len(spelled), self._TOGETHER):
+            self._learn_letters(spelled[at : at + self._TOGETHER])
+        others = [x for x in new if x not in self.pieces]
+        self.pieces.update(zip(others, (np.array(ids, "<u4").tobytes() for ids in self._ids(others))))
         for word, (letters, mark) in parts.items():
             self.words[word] = self.pieces[letters] + self.pieces[mark]
 
+    def _learn_letters(self, pieces: list[str]) -> None:
+        """Encode pieces as one text, which costs less, if the tokenizer takes each for one word."""
+        found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+        numbers, ids = np.array(found.word_ids), np.array(found.ids, "<u4").tobytes()
+        ends = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        if self.marks_apart and len(ends) == len(pieces) + 1:
+            self.pieces.update(zip(pieces, (ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:]))))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens around it."""
         if not self.words_apart:
             return [np.array(ids, "<u4") for ids in self._ids(texts)]
-        out = []
-        for text in texts:
-            if len(self.words) > self.MOST_WORDS:
-                self.words.clear()
-            words = text.replace("\n", " ").split(" ")
-            if unknown := set(words).difference(self.words):
-                self._learn(unknown)
-            out.append(np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4"))
-        return out
+        if len(self.words) > self.MOST_WORDS:
+            self.words.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if unknown := set().union(*split).difference(self.words):
+            self._learn(unknown)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(maxsize=2)
