@@ -27,7 +27,7 @@ def exact_quantile_edges(long: DataFrame, var: str = "feature", value: str = "va
     cum = counts.select(var, value, F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(total).alias("_n"))
     ranks = cum.select(
         var, value, "_cum",
-        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("k"), F.floor((F.col("_n") - 1) * F.lit(p)).alias("r"))
+        F.inline(F.array(*[F.struct(F.lit(i + 1).alias("k"), F.expr(f"(_n - 1) * {round(p * 1000)}L div 1000").alias("r"))
                            for i, p in enumerate(probs)])),
     )
     # The value holding rank r is the one whose cumulative count first exceeds r.
@@ -59,7 +59,8 @@ def binned(long: DataFrame, edges: DataFrame, var: str = "feature", value: str =
 def mutual_information(pairs: DataFrame, var: str = "feature", x: str = "bin", y: str = "ybin") -> DataFrame:
     """Mutual information (natural log) between binned x and y, per variable.
 
-    ``sum p(x,y) ln(p(x,y) / (p(x) p(y)))`` from joint and marginal counts.
+    ``sum p(x,y) ln(p(x,y) / (p(x) p(y)))`` from joint and marginal counts,
+    rounded to 12 places so that equal features tie whatever the order of the sum.
     """
     joint = pairs.groupBy(var, x, y).agg(F.count(F.lit(1)).alias("_nxy"))
     wx = Window.partitionBy(var, x)
@@ -71,7 +72,7 @@ def mutual_information(pairs: DataFrame, var: str = "feature", x: str = "bin", y
     )
     term = (F.col("_nxy") / F.col("_n")) * F.log(
         (F.col("_nxy") * F.col("_n")) / (F.col("_nx") * F.col("_ny")))
-    return terms.groupBy(var).agg(F.sum(term).alias("mi"))
+    return terms.groupBy(var).agg(F.round(F.sum(term), 12).alias("mi"))
 
 
 def feature_means(long: DataFrame, var: str = "feature", value: str = "value") -> DataFrame:

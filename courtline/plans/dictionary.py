@@ -2,7 +2,7 @@
 
 Every job that matches players by name joins this one table instead of
 folding names again.  It is built from the distinct spellings of all feeds,
-written to the store once per session and read back, so later joins see a
+written to the store once for each state of the feeds and read back, so later joins see a
 small file-backed table whose size the planner knows (and broadcasts when it
 is under the broadcast threshold).
 """
@@ -16,10 +16,10 @@ from courtline.functions.names import DICTIONARY_COLUMNS, name_dictionary
 from courtline.session import store_dir
 from courtline.sources.box_scores import box_score_names
 from courtline.sources.store import overwrite
-from courtline.sources.tables import read_table
+from courtline.sources.tables import landed_version, read_table
 
 DICTIONARY_TABLE = "name_dictionary"
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str, str], str] = {}
 
 
 def feed_spellings(spark: SparkSession, root: str) -> DataFrame:
@@ -33,8 +33,9 @@ def feed_spellings(spark: SparkSession, root: str) -> DataFrame:
 
 def name_dictionary_table(spark: SparkSession, root: str) -> DataFrame:
     """``raw_name, clean_name, name_key`` for every spelling in the feeds under ``root``."""
-    key = (spark.sparkContext.applicationId, root)
-    path = f"{store_dir(spark, root)}/{DICTIONARY_TABLE}"
+    version = landed_version(spark, root, "box_scores", "prop_quotes", "pick_log", "headshots", "name_aliases")
+    key = (spark.sparkContext.applicationId, root, version)
+    path = f"{store_dir(spark, root)}/{DICTIONARY_TABLE}-{version}"
     if key not in _BUILT:
         spellings = feed_spellings(spark, root).select("raw_name")
         overwrite(name_dictionary(spellings, read_table(spark, root, "name_aliases")), path)

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import json
 import math
-import random
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -18,39 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators.linalg import combine, linear_prediction, solve, sufficient_statistics
-from courtline.operators.positions import contiguous_folds, global_positions, walk_forward
+from courtline.operators.positions import contiguous_folds
 from courtline.plans.scoring import aligned_wide, slate_features
 from courtline.plans.selection import forecast_metrics, selected_features
-from courtline.plans.training import TRAINING_ORDER, random_split, split_training
+from courtline.plans.training import feature_version, random_split, split_training
 from courtline.schema import DEFAULT_RUN_DATE, MODEL_FEATURES
 from courtline.session import shared_dir, store_dir
+from courtline.sources.store import stored
 
 KEY = ["game_id", "player_id"]
 RIDGE_ALPHA = 1.0
 BOOSTED_TREES = 1000
-SEARCH_DRAWS = 80
-SEARCH_SEED = 42
-# Boosting rounds per search fit: each draw is ranked with a short run at its
-# own rate, and only the winner is refit with the full number of trees.
-SEARCH_ROUNDS = 10
-SEARCH_PARALLELISM = 8
 # Boosting state is checkpointed to the shared folder every this many rounds,
 # which keeps the lineage of a 1,000-round fit short.
 CHECKPOINT_INTERVAL = 10
+# Training rows of one task of a boosted fit.
+ROWS_TOGETHER = 20_000
 
-# Search space of the boosted points model.
-GRID = {
-    "num_leaves": [31, 50, 75, 100, 150],
-    "learning_rate": [0.005, 0.01, 0.05],
-    "max_depth": [-1, 10, 15, 20],
-    "min_child_samples": [10, 20, 30, 50],
-    "subsample": [0.7, 0.8, 0.9, 1.0],
-    "colsample": [0.7, 0.8, 0.9, 1.0],
-    "reg_alpha": [0.0, 0.1, 0.5],
-    "reg_lambda": [0.0, 0.1, 0.5],
-}
-DEFAULT_SETTING = {"num_leaves": 31, "learning_rate": 0.01, "max_depth": -1, "min_child_samples": 20,
-                   "subsample": 1.0, "colsample": 1.0, "reg_alpha": 0.0, "reg_lambda": 0.0}
+# Setting of the boosted points model: a slow rate for its 1,000 trees, and trees of up to 32 leaves.
+BOOSTED_SETTING = {"num_leaves": 31, "learning_rate": 0.01, "min_child_samples": 20, "subsample": 1.0, "colsample": 1.0}
 
 
 def bundle_dir(spark: SparkSession, root: str, market: str = "points") -> str:
@@ -74,8 +58,8 @@ _LINEAR: dict = {}
 
 
 def linear_fit(spark: SparkSession, root: str, ridge: float) -> tuple[list[str], float, list[float]]:
-    """Selected features and the fitted intercept and weights (cached per session)."""
-    key = (spark.sparkContext.applicationId, root, ridge)
+    """Selected features and the fitted intercept and weights (kept for each state of the feeds)."""
+    key = (spark.sparkContext.applicationId, root, feature_version(spark, root), ridge)
     if key not in _LINEAR:
         features = selected_features(spark, root)
         train, _ = train_test(spark, root)
@@ -134,109 +118,40 @@ def assembled(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     return va.transform(df.na.fill(0.0, subset=features))
 
 
-def mllib_depth(setting: dict) -> int:
-    """Tree depth for MLlib: the draw's depth, bounded by the depth that holds ``num_leaves`` leaves."""
-    leaves_depth = math.ceil(math.log2(setting["num_leaves"]))
-    depth = setting["max_depth"]
-    return min(leaves_depth, depth) if depth and depth > 0 else leaves_depth
-
-
-def boosted_estimator(setting: dict, trees: int, seed: int = SEARCH_SEED) -> GBTRegressor:
-    """MLlib boosted trees for a setting; L1/L2 leaf penalties have no MLlib counterpart."""
+def boosted_estimator(setting: dict, trees: int = BOOSTED_TREES, seed: int = 42) -> GBTRegressor:
+    """MLlib boosted trees for a setting; the depth is the least that holds ``num_leaves`` leaves."""
     return GBTRegressor(
         featuresCol="features", labelCol="pts", weightCol="weight", maxIter=trees,
-        stepSize=setting["learning_rate"], maxDepth=mllib_depth(setting),
+        stepSize=setting["learning_rate"], maxDepth=math.ceil(math.log2(setting["num_leaves"])),
         minInstancesPerNode=setting["min_child_samples"], subsamplingRate=setting["subsample"],
         featureSubsetStrategy=str(setting["colsample"]) if setting["colsample"] < 1 else "all",
         seed=seed, checkpointInterval=CHECKPOINT_INTERVAL)
 
 
-def draw_settings(draws: int = SEARCH_DRAWS, seed: int = SEARCH_SEED) -> list[dict]:
-    rng = random.Random(seed)
-    return [{name: rng.choice(values) for name, values in GRID.items()} for _ in range(draws)]
-
+def fit_boosted(spark: SparkSession, root: str) -> GBTRegressionModel:
+    """The boosted points model on all train rows, weighted by recency.
 
-def search_boosted(train: DataFrame, draws: int = SEARCH_DRAWS, rounds: int = SEARCH_ROUNDS,
-                   seed: int = SEARCH_SEED, parallelism: int = SEARCH_PARALLELISM) -> list[dict]:
-    """Mean R squared of each drawn setting over five walk-forward folds of the train rows."""
-    m = train.count()
-    folds = walk_forward(global_positions(train, TRAINING_ORDER), m)
-    data = assembled(folds).select("fold", "role", "features", "pts", "weight").cache()
-    settings = draw_settings(draws, seed)
-
-    def score(job):
-        i, fold = job
-        fit_rows = data.where((F.col("fold") == fold) & (F.col("role") == "train"))
-        model = boosted_estimator(settings[i], rounds, seed).fit(fit_rows)
-        test_rows = model.transform(data.where((F.col("fold") == fold) & (F.col("role") == "test")))
-        r = forecast_metrics(test_rows, "pts", "prediction").first()
-        return i, r["r2"]
-
-    jobs = [(i, f) for i in range(len(settings)) for f in range(5)]
-    with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(score, jobs))
-    data.unpersist()
-    out = []
-    for i, setting in enumerate(settings):
-        r2s = [r for j, r in results if j == i and r is not None]
-        out.append({"draw": i, **setting, "mean_r2": sum(r2s) / len(r2s) if r2s else None})
-    best = max((o for o in out if o["mean_r2"] is not None), key=lambda o: (o["mean_r2"], -o["draw"]))
-    for o in out:
-        o["best"] = o["draw"] == best["draw"]
-    return out
-
-
-SEARCH_SCHEMA = ("draw int, num_leaves int, learning_rate double, max_depth int, min_child_samples int, "
-                 "subsample double, colsample double, reg_alpha double, reg_lambda double, mean_r2 double, "
-                 "best boolean")
-
-
-def _search_path(spark, root):
-    return f"{bundle_dir(spark, root)}/search"
-
-
-def boosted_random_search(spark: SparkSession, root: str, draws: int = SEARCH_DRAWS,
-                          rounds: int = SEARCH_ROUNDS) -> DataFrame:
-    """Seeded random search of boosted settings on walk-forward folds; refits and saves the best."""
-    train, _ = train_test(spark, root)
-    results = search_boosted(train, draws, rounds)
-    table = spark.createDataFrame(
-        [(r["draw"], r["num_leaves"], float(r["learning_rate"]), r["max_depth"], r["min_child_samples"],
-          float(r["subsample"]), float(r["colsample"]), float(r["reg_alpha"]), float(r["reg_lambda"]),
-          r["mean_r2"], r["best"]) for r in results], SEARCH_SCHEMA)
-    table.write.mode("overwrite").parquet(_search_path(spark, root))
-    best = next(r for r in results if r["best"])
-    fit_boosted(spark, root, {k: best[k] for k in GRID}, refit=True)
-    return spark.read.parquet(_search_path(spark, root))
-
-
-def best_setting(spark: SparkSession, root: str) -> dict:
-    """The saved search winner, or the default setting when no search has run."""
-    from courtline.sources.store import read_stored
-    saved = read_stored(spark, _search_path(spark, root))
-    if saved is None:
-        return dict(DEFAULT_SETTING)
-    row = saved.where("best").first()
-    return {k: row[k] for k in GRID}
-
-
-def fit_boosted(spark: SparkSession, root: str, setting: dict | None = None, trees: int = BOOSTED_TREES,
-                refit: bool = False) -> GBTRegressionModel:
-    """The boosted points model on all train rows, weighted by recency; saved and reused."""
-    path = f"{bundle_dir(spark, root)}/boosted"
-    if not refit:
-        try:
-            return GBTRegressionModel.load(path)
-        except Exception:
-            pass
-    setting = setting or best_setting(spark, root)
+    The saved model is taken only if it was fitted to the present state of the feeds.
+    """
+    path, version = f"{bundle_dir(spark, root)}/boosted", feature_version(spark, root)
+    if stored(spark, f"{path}_inputs") and load_json(spark, f"{path}_inputs")["version"] == version:
+        return GBTRegressionModel.load(path)
     shared_dir(spark)
     train, _ = train_test(spark, root)
-    model = boosted_estimator(setting, trees).fit(assembled(train))
-    model.write().overwrite().save(path)
+    # every tree reads the rows again: keep them, in as few parts as their number asks for
+    rows = assembled(train).select("features", "pts", "weight").coalesce(max(1, train.count() // ROWS_TOGETHER)).persist()
+    boosted_estimator(BOOSTED_SETTING).fit(rows).write().overwrite().save(path)
+    rows.unpersist()
+    save_json(spark, f"{path}_inputs", {"version": version})
     return GBTRegressionModel.load(path)
 
 
+def saved_boosted(spark: SparkSession, root: str) -> GBTRegressionModel:
+    """The saved model for scoring, whatever it was fitted to; fitted first if there is none."""
+    path = f"{bundle_dir(spark, root)}/boosted"
+    return GBTRegressionModel.load(path) if stored(spark, f"{path}_inputs") else fit_boosted(spark, root)
+
+
 def boosted_points_model(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree forecast on the 70 features, for the test rows."""
     model = fit_boosted(spark, root)
@@ -334,15 +249,13 @@ def check_reload(spark: SparkSession, root: str, rows: DataFrame) -> None:
 def point_forecasts(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     """Saved linear and boosted forecasts of aligned scoring rows; missing features raise an error."""
     bundle = bundle_dir(spark, root)
-    try:
-        linear = load_json(spark, f"{bundle}/linear")
-    except Exception:
+    if not stored(spark, f"{bundle}/linear"):
         save_linear(spark, root)
-        linear = load_json(spark, f"{bundle}/linear")
+    linear = load_json(spark, f"{bundle}/linear")
     missing = [f for f in MODEL_FEATURES + linear["features"] if f not in rows.columns]
     if missing:
         raise ValueError(f"scoring rows lack model features: {missing}")
-    boosted = fit_boosted(spark, root)
+    boosted = saved_boosted(spark, root)
     scored = boosted.transform(assembled(rows)).withColumnRenamed("prediction", "pts_boosted_model")
     return scored.withColumn(
         "pts_linear_model", linear_prediction(linear["features"], linear["intercept"], linear["weights"]))

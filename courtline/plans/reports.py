@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.money import bet_risk, to_win_profit
+from courtline.functions.names import with_name_key
+from courtline.operators.windows import top_n_per_group
+from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES, SETTLED_PICKS_CTES
-from courtline.plans.settlement import settled_picks
+from courtline.plans.settlement import keyed_player_games, settle, settled_picks
+from courtline.sources.tables import read_table
 
 
 def priced_bets(outcomes: DataFrame) -> DataFrame:
@@ -18,6 +22,29 @@ def priced_bets(outcomes: DataFrame) -> DataFrame:
     return bets.withColumn("profit", to_win_profit(win, F.col("price"))).withColumn("risk", bet_risk(F.col("price")))
 
 
+def best_bets(pick_log: DataFrame, games: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each player's pick of highest logged probability per market and day, graded, with profit and risk.
+
+    All runs of a day compete, not only the latest.  ``proba`` is P(Over) as logged, for Under
+    picks too; without one a pick comes last.  Ties go to the latest pick, then the smaller line.
+    """
+    bets = pick_log.where(F.col("recommendation").isin("Over", "Under")).withColumn("pick_day", F.to_date("quoted_at"))
+    order = [F.desc_nulls_last("proba"), F.desc("quoted_at"), F.asc("line")]
+    best = top_n_per_group(with_name_key(bets, "player", dictionary=dictionary), ["market", "name_key", "pick_day"], order, 1)
+    price = F.when(F.col("recommendation") == "Over", F.col("over_price")).otherwise(F.col("under_price"))
+    graded = settle(best, games).withColumn("price", price)
+    win = F.col("result") == F.col("recommendation")
+    return graded.select(
+        "market", "player", "game_date", "line", "recommendation", "proba", "quoted_at", "actual", "result", "price",
+        F.when(F.col("price").isNotNull(), to_win_profit(win, F.col("price"))).cast("double").alias("profit"),
+        F.when(F.col("price").isNotNull(), bet_risk(F.col("price"))).cast("double").alias("risk"))
+
+
+def best_bet_per_day(spark: SparkSession, root: str) -> DataFrame:
+    names = name_dictionary_table(spark, root)
+    return best_bets(read_table(spark, root, "pick_log"), keyed_player_games(read_table(spark, root, "box_scores"), names), names)
+
+
 def roi_columns(df: DataFrame, keys: list[str]) -> DataFrame:
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("bets_placed"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import statistics as st
 from courtline.operators.positions import global_positions, holdout_by_position
-from courtline.plans.training import (TRAINING_COLUMNS, labelled_odds_frame, split_training, to_long,
+from courtline.plans.training import (feature_version, TRAINING_COLUMNS, labelled_odds_frame, split_training, to_long,
                                       training_table, training_wide)
 from courtline.schema import MODEL_FEATURES
 from courtline.session import store_dir
@@ -77,8 +77,8 @@ _SELECTED: dict = {}
 
 
 def selected_features(spark: SparkSession, root: str, cutoff: float = MI_CUTOFF) -> list[str]:
-    """Names of the features kept by mutual information, in model order (computed once per session)."""
-    key = (spark.sparkContext.applicationId, root, cutoff)
+    """Names of the features kept by mutual information, in model order (computed once for each state of the feeds)."""
+    key = (spark.sparkContext.applicationId, root, feature_version(spark, root), cutoff)
     if key not in _SELECTED:
         mi = feature_mutual_information(spark, root, cutoff)
         kept = {r[0] for r in mi.where("kept").select("feature").collect()}

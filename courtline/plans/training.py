@@ -19,10 +19,14 @@ from courtline.schema import MODEL_FEATURES, PLAYER_STATS
 from courtline.session import store_dir
 from courtline.sources import odds
 from courtline.sources.store import overwrite
-from courtline.sources.tables import read_table
+from courtline.sources.tables import landed_version, read_table
 
 LABELLED_COLUMNS = ["name_key", "quote_day", "point", "over_price", "under_price", "fetched_at",
                     "game_id", "player_id", "pts", "over", "prior_game_id"]
+LABELLED_MARKET_COLUMNS = ["market", "name_key", "quote_day", "point", "over_price", "under_price", "fetched_at",
+                           "game_id", "player_id", "actual", "over", "prior_game_id"]
+# Markets besides points, with the box-score column that settles each.
+OTHER_MARKETS = {"player_rebounds": "reb", "player_assists": "ast", "player_threes": "fgthree_m"}
 LABELLED_TABLE = "labelled_odds"
 TRAINING_TABLE = "training_table"
 TRAINING_IDS = ["game_id", "player_id", "player", "game_date", "season_start_year", "team",
@@ -49,6 +53,27 @@ def labelled_quotes(prop_quotes: DataFrame, box_scores: DataFrame, dictionary: D
     return prior.withColumnRenamed("t", "quote_day").select(*LABELLED_COLUMNS)
 
 
+def labelled_market_quotes(prop_quotes: DataFrame, box_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Closing rebounds, assists and threes quotes labelled with that day's game result and the prior game id."""
+    quotes = odds.last_quote_per_day(odds.fold_quotes(prop_quotes.where(F.col("market").isin(*OTHER_MARKETS)), dictionary=dictionary))
+    games = keyed_player_games(box_scores, dictionary).select(
+        "name_key", F.col("game_date").alias("quote_day"), "game_id", "player_id", *OTHER_MARKETS.values())
+    actual = F.coalesce(*[F.when(F.col("market") == market, F.col(stat)) for market, stat in OTHER_MARKETS.items()])
+    labelled = quotes.join(games, ["name_key", "quote_day"]).withColumn("actual", actual.cast("long"))
+    labelled = labelled.withColumn("over", over_label(F.col("point"), F.col("actual"))).withColumnRenamed("quote_day", "t")
+    events = clean_player_games(box_scores, dictionary).select("player_id", F.col("game_date").alias("t"), "game_id")
+    prior = prior_event_id(events, labelled, "player_id", "t", "game_id", "prior_game_id")
+    return prior.withColumnRenamed("t", "quote_day").select(*LABELLED_MARKET_COLUMNS)
+
+
+def labelled_market_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Label each player's last quote of each day in the other markets; written as a table of its own."""
+    path = f"{store_dir(spark, root)}/labelled_market_odds"
+    overwrite(labelled_market_quotes(read_table(spark, root, "prop_quotes"), read_table(spark, root, "box_scores"),
+                                     name_dictionary_table(spark, root)), path)
+    return spark.read.parquet(path).select(*LABELLED_MARKET_COLUMNS)
+
+
 def labelled_odds_frame(spark: SparkSession, root: str) -> DataFrame:
     return labelled_quotes(read_table(spark, root, "prop_quotes"), read_table(spark, root, "box_scores"),
                            name_dictionary_table(spark, root))
@@ -80,17 +105,23 @@ def training_rows(box_scores: DataFrame, team_logs: DataFrame, dictionary: DataF
         *TRAINING_IDS[:-1], "weight", *[F.col(f).cast("double").alias(f) for f in MODEL_FEATURES])
 
 
-_TRAINING_CACHE: dict[tuple[str, str], str] = {}
+_TRAINING_CACHE: dict[tuple[str, str, str], str] = {}
+
+
+def feature_version(spark: SparkSession, root: str) -> str:
+    """State of the tables that training features and labels come from."""
+    return landed_version(spark, root, "box_scores", "team_logs", "prop_quotes", "name_aliases")
 
 
 def training_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The wide training table, written once per session to the store and read back.
+    """The wide training table, written once for each state of the feeds and read back.
 
     Writing it cuts the long lineage (two feature pipelines and three joins)
     before the splits, statistics and model fits that reuse it.
     """
-    key = (spark.sparkContext.applicationId, root)
-    path = f"{store_dir(spark, root)}/{TRAINING_TABLE}"
+    version = feature_version(spark, root)
+    key = (spark.sparkContext.applicationId, root, version)
+    path = f"{store_dir(spark, root)}/{TRAINING_TABLE}-{version}"
     if key not in _TRAINING_CACHE:
         rows = training_rows(read_table(spark, root, "box_scores"), read_table(spark, root, "team_logs"),
                              name_dictionary_table(spark, root))

@@ -45,8 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    none is set (a local test session) a fresh local folder is created and
-    registered as the checkpoint directory.
+    none is set in a local session, a fresh local folder is created and
+    registered as the checkpoint directory; executors of a cluster could not
+    see such a folder, so there the setting is required.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="courtline-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -63,7 +66,9 @@ def store_dir(spark: SparkSession, source_root: str) -> str:
     """Folder of the stored tables derived from the tables under ``source_root``.
 
     Each source folder gets its own store, so runs over different inputs never
-    mix their outputs.
+    mix their outputs.  Stores lie in the folder of ``spark.courtline.store.dir``;
+    without that setting they last as long as the shared folder.
     """
     digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/courtline_store/{digest}"
+    shared = spark.conf.get("spark.courtline.store.dir", None) or f"{shared_dir(spark)}/courtline_store"
+    return f"{shared}/{digest}"

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether something was written at ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing was written there yet."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
+    if not stored(spark, path):
         return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
@@ -67,6 +69,19 @@ def overwrite(rows: DataFrame, path: str, partition_by: str | None = None) -> No
     _writer(rows, partition_by, "overwrite").parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions of ``path`` that ``rows`` holds."""
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: str, touched: list | None = None) -> None:
+    """Replace only the partitions of ``path`` that ``rows`` holds, and those in ``touched``.
+
+    A touched partition that has no rows any more gets one of nulls in their place,
+    which ``present_rows`` leaves out.
+    """
+    if touched:
+        kind = rows.schema[partition_by].dataType
+        marks = rows.sparkSession.createDataFrame([(x,) for x in touched], f"{partition_by} {kind.simpleString()}")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def present_rows(stored_rows: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of a table that ``overwrite_partitions`` keeps, without its marks of empty partitions."""
+    return stored_rows.na.drop("all", subset=[c for c in stored_rows.columns if c != partition_by])

@@ -19,9 +19,9 @@ from courtline.plans.players import PLAYER_FEATURE_COLUMNS, player_feature_rows
 from courtline.schema import BOX_SCORE_FIELDS, DOUBLE_STATS
 from courtline.session import store_dir
 from courtline.sources.box_scores import PLAYER_GAME_COLUMNS, player_sides, played_games
-from courtline.sources.store import overwrite_partitions, read_stored
+from courtline.sources.store import overwrite_partitions, read_stored, present_rows
 from courtline.sources.tables import read_table
-from courtline.streaming.common import file_stream, run_until_drained
+from courtline.streaming.common import file_stream, run_until_drained, table_files
 
 BUCKETS = 64
 
@@ -62,7 +62,7 @@ def box_score_stream(spark: SparkSession, source: str, aliases: DataFrame, out_d
         payload_like = current.select("game_id", "game_date", "fetched_at", "team", "player_id", "p", "bucket")
         clean = _clean_games(payload_like, aliases)
         out = player_feature_rows(clean).withColumn("bucket", _bucket(F.col("player_id")))
-        overwrite_partitions(out, table, "bucket")
+        overwrite_partitions(out, table, "bucket", touched)
 
     run_until_drained(file_stream(spark, source, max_files, glob), handle, f"{out_dir}/_checkpoint")
 
@@ -89,6 +89,5 @@ def _clean_games(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 def box_score_stream_features(spark: SparkSession, root: str) -> DataFrame:
     """Stream box-score payloads into the clean player table; returns it after all input is processed."""
     out = f"{store_dir(spark, root)}/streams/box_scores"
-    box_score_stream(spark, root, read_table(spark, root, "name_aliases"), out,
-                     glob="box_scores.parquet")
-    return read_stored(spark, f"{out}/clean_player_data").select(*PLAYER_FEATURE_COLUMNS)
+    box_score_stream(spark, table_files(root, "box_scores"), read_table(spark, root, "name_aliases"), out)
+    return present_rows(read_stored(spark, f"{out}/clean_player_data"), "bucket").select(*PLAYER_FEATURE_COLUMNS)

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def table_files(root: str, name: str) -> str:
+    """Pattern of one landed table for a stream, be it a single file or a folder of part files."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def file_stream(spark: SparkSession, folder: str, max_files: int | None = None,
                 glob: str | None = None) -> DataFrame:
     """A stream over the Parquet files in ``folder`` (optionally only names matching ``glob``).

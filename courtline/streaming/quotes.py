@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from courtline.session import store_dir
 from courtline.sources import odds
-from courtline.sources.store import overwrite_partitions, read_stored
+from courtline.sources.store import overwrite_partitions, present_rows, read_stored
 from courtline.sources.tables import read_table
-from courtline.streaming.common import file_stream, land, run_until_drained
+from courtline.streaming.common import file_stream, land, run_until_drained, table_files
 
 CLOSING_COLUMNS = ["market", "name_key", "quote_day", "bookmaker", "player", "point", "over_price",
                    "under_price", "fetched_at"]
@@ -43,9 +43,9 @@ def quote_stream(spark: SparkSession, source: str, aliases: DataFrame, out_dir:
         if not days:
             return
         rows = _landed_for(spark, landing, days)
-        overwrite_partitions(odds.fold_quotes(rows, aliases), log, "quote_day")
+        overwrite_partitions(odds.fold_quotes(rows, aliases), log, "quote_day", days)
         bad = odds.quarantine(rows).withColumn("quote_day", F.to_date("fetched_at"))
-        overwrite_partitions(bad, quarantine, "quote_day")
+        overwrite_partitions(bad, quarantine, "quote_day", days)
 
     run_until_drained(file_stream(spark, source, max_files, glob), handle, f"{out_dir}/_checkpoint")
 
@@ -61,7 +61,7 @@ def closing_line_stream(spark: SparkSession, source: str, aliases: DataFrame, ou
         if not days:
             return
         rows = _landed_for(spark, landing, days)
-        overwrite_partitions(odds.last_quote_per_day(odds.fold_quotes(rows, aliases)), closing, "quote_day")
+        overwrite_partitions(odds.last_quote_per_day(odds.fold_quotes(rows, aliases)), closing, "quote_day", days)
 
     run_until_drained(file_stream(spark, source, max_files, glob), handle, f"{out_dir}/_checkpoint")
 
@@ -69,14 +69,12 @@ def closing_line_stream(spark: SparkSession, source: str, aliases: DataFrame, ou
 def quote_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the odds feed into the quote log; returns the log after all input is processed."""
     out = f"{store_dir(spark, root)}/streams/quotes"
-    quote_stream(spark, root, read_table(spark, root, "name_aliases"), out,
-                 glob="prop_quotes.parquet")
-    return read_stored(spark, f"{out}/quote_log").select(*odds.QUOTE_COLUMNS)
+    quote_stream(spark, table_files(root, "prop_quotes"), read_table(spark, root, "name_aliases"), out)
+    return present_rows(read_stored(spark, f"{out}/quote_log"), "quote_day").select(*odds.QUOTE_COLUMNS)
 
 
 def quote_stream_last_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Stream the odds feed into the running closing line per player, market and day."""
     out = f"{store_dir(spark, root)}/streams/closing"
-    closing_line_stream(spark, root, read_table(spark, root, "name_aliases"), out,
-                 glob="prop_quotes.parquet")
-    return read_stored(spark, f"{out}/closing_lines").select(*CLOSING_COLUMNS)
+    closing_line_stream(spark, table_files(root, "prop_quotes"), read_table(spark, root, "name_aliases"), out)
+    return present_rows(read_stored(spark, f"{out}/closing_lines"), "quote_day").select(*CLOSING_COLUMNS)

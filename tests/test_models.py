@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from courtline.plans import classification, regression
-from courtline.plans.regression import DEFAULT_SETTING, assembled, boosted_estimator, draw_settings, mllib_depth
+from courtline.plans import classification
+from courtline.plans.regression import BOOSTED_SETTING, assembled, boosted_estimator
 from courtline.plans.selection import forecast_metrics
 
 
@@ -24,7 +24,7 @@ def planted(spark):
 
 def test_boosted_beats_the_mean_and_reloads(spark, planted):
     data = assembled(planted, ["a", "b", "c"])
-    model = boosted_estimator(dict(DEFAULT_SETTING, learning_rate=0.05), trees=30).fit(data)
+    model = boosted_estimator(dict(BOOSTED_SETTING, learning_rate=0.05), trees=30).fit(data)
     scored = model.transform(data)
     assert forecast_metrics(scored, "pts", "prediction").first()["r2"] > 0.5
     path = f"{tempfile.mkdtemp(prefix='run-model-')}/boosted"
@@ -58,9 +58,31 @@ def test_calibrated_probabilities_in_range(spark, planted):
     assert 0.0 <= low <= high <= 1.0
 
 
-def test_search_draws_lie_in_the_grid():
-    draws = draw_settings()
-    assert len(draws) == 80 and draws == draw_settings()
-    for d in draws:
-        assert all(d[k] in regression.GRID[k] for k in regression.GRID)
-        assert 1 <= mllib_depth(d) <= 8
+def test_one_label_gives_its_smoothed_share(spark, planted):
+    data = planted.where("over = 1").limit(8).withColumn("quote_day", F.lit("2025-01-01").cast("date"))
+    data = classification.with_vector(data, ["a", "b", "c"])
+    rows = classification.fit_calibrated("logistic", data).proba(data, ["name_key"]).collect()
+    assert len(rows) == 8 and all(r.proba == 0.9 for r in rows)
+
+
+def test_no_thresholds_recommend_no_bets(spark):
+    rows = spark.createDataFrame([(0.99,), (None,)], "p double")
+    assert [r[0] for r in rows.select(classification.recommendation(F.col("p"), None, None)).collect()] == ["No Bet Recommendation", None]
+
+
+def test_leaking_feature_is_flagged(spark):
+    rows = spark.createDataFrame([(str(i), i, i % 2, float(i % 2), 7.0) for i in range(91)], "game_id string, player_id long, over int, told double, constant double")
+    found = {r.feature: r for r in classification.leaking_features(rows, ["told", "constant"]).collect()}
+    assert found["told"].flagged and abs(found["told"].mi - 0.6931) < 1e-3
+    assert not found["constant"].flagged and found["constant"].mi == 0
+
+
+def test_logistic_probabilities_are_the_exact_solution(spark, planted):
+    data = classification.with_vector(planted.withColumn("quote_day", F.lit("2025-01-01").cast("date")), ["a", "b", "c"])
+    rows = classification.fit_classifier("logistic", data).scored(data).select("a", "b", "c", "over", "proba").toPandas()
+    x, y, w = np.hstack([rows[["a", "b", "c"]].to_numpy(), np.ones((len(rows), 1))]), rows["over"].to_numpy(), np.zeros(4)
+    for _ in range(50):  # Newton steps on the sum of losses plus half the squared weights
+        p = 1 / (1 + np.exp(-x @ w))
+        ridge = np.diag([1.0, 1.0, 1.0, 0.0])
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
+    assert np.abs(rows["proba"] - 1 / (1 + np.exp(-x @ w))).max() < 1e-7
