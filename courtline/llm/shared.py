@@ -13,6 +13,21 @@ from courtline.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_KEPT: dict = {}
+
+
+def kept(key, make):
+    """What ``make`` returns, kept for ``key`` in this Python process until another key takes its place.
+
+    Spark's workers outlive their tasks.  So tasks of one operator share its tables, and the
+    next operator has the memory to itself.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 
+from courtline.llm.shared import kept
+
 WORD_FILE = "word_bpe_49k.json"
 
 
@@ -23,7 +24,7 @@ class Encoder:
     each distinct word goes to the tokenizer once.  The others get whole texts.
     """
 
-    MOST_WORDS, MOST_PIECES = 500_000, 1_000_000
+    MOST_WORDS, MOST_PIECES = 250_000, 1_000_000
     _MARKS, _TOGETHER = tuple(".,;:!?"), 500
 
     def __init__(self, definition: str):
@@ -86,7 +87,6 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """One encoder for each tokenizer and Python process, so that tasks share its words."""
-    return Encoder(definition)
+    return kept(("encoder", definition), lambda: Encoder(definition))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.labelled import held_out, training_documents
-from courtline.llm.shared import settle
+from courtline.llm.shared import kept, settle
 from courtline.sources.tables import read_table
 
 #: Labelled documents of each class that the model learns from, at most.
@@ -35,7 +35,7 @@ LEAST = 0.45
 #: Letters that a subsequence may span, and what each letter of a gap multiplies its weight by.
 SPAN, DECAY = 6, 0.6
 CODES = 1 << 18
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 WITNESSES = 4
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -66,7 +66,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "f4"))
 
 
-def _by_length(words: list[str], most: int = 20_000) -> list[list[str]]:
+def _by_length(words: list[str], most: int = 5_000) -> list[list[str]]:
     """Words in groups of similar length, so that one long word does not widen the rest."""
     groups = defaultdict(list)
     for word in words:
@@ -146,20 +146,14 @@ class Landmarks:
                 if found := hits & distinct_words(sentence):
                     rows.append(np.max([self.alike[x] for x in found], axis=0))
             out.append(np.array(rows) if rows else none)
-        if len(self.alike) > KNOWN_WORDS // 10:
+        if len(self.alike) > KNOWN_WORDS // 4:
             self.alike.clear()
         return out
 
 
-_LOADED: dict[tuple[str, ...], Landmarks] = {}
-
-
 def landmarks(words: list[str]) -> Landmarks:
     """The landmarks' tables, once for each Python process."""
-    if (key := tuple(words)) not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = Landmarks(words)
-    return _LOADED[key]
+    return kept(("landmarks", *words), lambda: Landmarks(words))
 
 
 @dataclass
