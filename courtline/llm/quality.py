@@ -14,7 +14,6 @@ from itertools import combinations
 from operator import eq
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,9 +132,9 @@ def train(docs: DataFrame, labels: DataFrame, each: int = LEARNED) -> AdditiveMo
 def quality_score(model: AdditiveModel, text: str = "text") -> Column:
     """Probability that a whole text is of good quality; null texts score like empty ones."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([measure(x) for x in texts]).reshape(len(texts), len(MEASURES))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(np.array([measure(x.as_py()) for x in texts]).reshape(len(texts), len(MEASURES))))
 
     return score(text)
 

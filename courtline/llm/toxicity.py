@@ -15,7 +15,6 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,8 @@ LEAST = 0.45
 SPAN, DECAY = 6, 0.6
 CODES = 1 << 18
 KNOWN_WORDS = 200_000
+#: Texts that are taken apart at once; few, as some are very long.
+TOGETHER = 200
 WITNESSES = 4
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -261,9 +262,9 @@ def train(docs: DataFrame, labels: DataFrame, each: int = LEARNED) -> KernelMode
 def toxicity_score(model: KernelModel, text: str = "text") -> Column:
     """Probability that a whole text is toxic; null texts score like empty ones."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([model.score(texts.iloc[at : at + 500].tolist()) for at in range(0, len(texts), 500)] or [[]]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *(model.score(texts.slice(at, TOGETHER).to_pylist()) for at in range(0, len(texts), TOGETHER))]))
 
     return score(text)
 
