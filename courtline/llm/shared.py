@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 _KEPT: dict = {}
 
 
+def release() -> None:
+    """Drop what this Python process keeps, and give memory that Arrow no longer uses back to the system."""
+    _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def kept(key, make):
     """What ``make`` returns, kept for ``key`` in this Python process until another key takes its place.
 
@@ -23,7 +30,7 @@ def kept(key, make):
     next operator has the memory to itself.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        release()
         _KEPT[key] = make()
     return _KEPT[key]
 

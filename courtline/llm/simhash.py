@@ -24,15 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import link_by_keys
-from courtline.llm.shared import settle
+from courtline.llm.shared import release, settle
 from courtline.sources.tables import read_table
 
 #: Generator polynomial of the binary Golay code (23, 12).
 GOLAY = 0b101011100011
 SEGMENTS = (0, 22), (22, 21), (43, 21)
 MOST_BITS = 4
-#: Hashes whose bits are counted at once.
-COUNTED = 65_536
+#: Hashes whose bits are counted at once, and fingerprints whose keys are made at once.
+COUNTED, KEYED = 65_536, 2_000
 
 
 def fingerprint(text: str | None, words: int = 4, seed: int = 42) -> int:
@@ -56,6 +56,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
     """``doc_id`` and ``bits``, the fingerprint of its whole text as a (signed) long."""
 
     def hashed(batches):
+        release()
         for batch in batches:
             bits = np.array([fingerprint(x.as_py(), words) for x in batch.column("text")], "u8").view("i8")
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits)], ["doc_id", "bits"])
@@ -112,10 +113,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS)
     classes = settle(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "fingerprint-classes")
 
     def keyed(batches):
+        release()
         for batch in batches:
-            bits = batch.column("bits").to_numpy()
-            keys, rows = search_keys(bits)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[rows])], ["key", "node"])
+            for at in range(0, batch.num_rows, KEYED):
+                bits = batch.column("bits").slice(at, KEYED).to_numpy()
+                keys, rows = search_keys(bits)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[rows])], ["key", "node"])
 
     keys = classes.select("bits").mapInArrow(keyed, "key long, node long")
     roots = link_by_keys(keys, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= most_bits)
