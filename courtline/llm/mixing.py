@@ -1,8 +1,9 @@
 """Mix the documents of several sources to target weights.
 
 Every source gets a target in words.  The documents of a source are counted by exact
-length, whole copies fill most of the target, and a bounded knapsack over the length
-counts fills the rest.  Only then are documents drawn, by a seeded hash within each
+length, and whole copies fill most of the target.  A seeded draw shares out the rest over
+all lengths, so that short and long documents have the same odds, and a bounded knapsack
+fills the last words.  Only then are documents drawn, by a seeded hash within each
 length, so no step holds the documents of a source together.
 """
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from courtline.llm.shared import WORD, settle
 from courtline.sources.tables import read_table
 
-#: What is left of a budget when the knapsack takes over, in words.
-LAST_WORDS = 8_192
+#: Most of a budget that is left to the knapsack, in words, and what it is given at first.
+LAST_WORDS, FIRST_TRY = 8_192, 128
 #: Documents of one source and length that are ranked together.
 RANKED = 10_000
 
@@ -32,12 +33,13 @@ def word_count(text: str = "text") -> Column:
 def closest_fill(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many of each size to take so that their sum comes as close to ``budget`` as can be.
 
-    Bounded knapsack: bit k of ``reached`` says that some choice so far adds up to k.
+    Bounded knapsack: bit k of ``reached`` says that some choice so far adds up to k.  Sizes are
+    tried in the order given, until ``budget`` is reached.
     """
     taken = np.zeros(len(sizes), "i8")
     most = 2 * budget
     reached, steps = [1], []
-    for k in np.argsort(-sizes):
+    for k in range(len(sizes)):
         left, many = min(int(counts[k]), most // int(sizes[k])) if sizes[k] else 0, 1
         while left and not reached[-1] >> budget & 1:
             part = min(left, many)
@@ -55,21 +57,65 @@ def closest_fill(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
-def choose_counts(sizes: np.ndarray, counts: np.ndarray, target: float) -> tuple[int, np.ndarray]:
-    """Copies that every document gets, and how many of each size get one more."""
+def fair_draw(sizes: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of each size to take if every document has the same odds.
+
+    The sum is at most ``budget`` and falls short of it by less than one document.  Each size's
+    share of documents is rounded down, which leaves a part of one document open.  Then
+    words move between the open documents of two sizes until one of them is taken or left
+    out; the direction is drawn so that neither gains on average.  All counts are exact, in
+    words times ``total``.
+    """
+    total = int(sizes @ counts)
+    shares = [divmod(int(n) * budget, total) for n in counts]
+    taken = np.array([whole for whole, _ in shares], "i8")
+    held = None
+    for k in np.argsort(-sizes).tolist():
+        new = k, shares[k][1] * int(sizes[k]), total * int(sizes[k])
+        if not new[1]:
+            continue
+        if held is None:
+            held = new
+            continue
+        (one, words, full), (other, other_words, other_full) = held, new
+        gain, loss = min(full - words, other_words), min(words, other_full - other_words)
+        moved = gain if rng.random() * (gain + loss) < loss else -loss
+        held = None
+        for k, words, full in ((one, words + moved, full), (other, other_words - moved, other_full)):
+            if words == full:
+                taken[k] += 1
+            elif words:
+                held = k, words, full
+    return taken
+
+
+def choose_counts(sizes: np.ndarray, counts: np.ndarray, target: float, seed: int = 17) -> tuple[int, np.ndarray]:
+    """Copies that every document gets, and how many of each size get one more.
+
+    The knapsack gets as few words as it needs to meet the target, since it favours sizes that fit.
+    """
     total = int(sizes @ counts)
     if not total:
         return 1, np.zeros(len(sizes), "i8")
     copies, budget = divmod(round(target), total)
-    extra = (counts * (budget / total)).astype("i8")
-    budget -= int(sizes @ extra)
-    for k in np.argsort(-sizes):
-        if budget <= LAST_WORDS or not sizes[k]:
-            break
-        more = min(int(counts[k] - extra[k]), max(0, budget - LAST_WORDS // 2) // int(sizes[k]))
-        extra[k] += more
-        budget -= more * int(sizes[k])
-    return copies, extra + closest_fill(sizes, counts - extra, budget)
+    rng = np.random.default_rng(seed % 2**64)
+    least, best, last = None, None, FIRST_TRY
+    while least != 0 and last <= LAST_WORDS // 2:
+        extra = fair_draw(sizes, counts, max(0, budget - last), rng)
+        rest = budget - int(sizes @ extra)
+        for k in np.argsort(-sizes):  # of a very long document that stayed open
+            if rest <= LAST_WORDS or not sizes[k]:
+                break
+            more = min(int(counts[k] - extra[k]), max(0, rest - LAST_WORDS // 2) // int(sizes[k]))
+            extra[k] += more
+            rest -= more * int(sizes[k])
+        order = rng.permutation(len(sizes))
+        extra[order] += closest_fill(sizes[order], (counts - extra)[order], rest)
+        missed = abs(budget - int(sizes @ extra))
+        if least is None or missed < least:
+            least, best = missed, extra
+        last *= 2
+    return copies, np.where(sizes > 0, best, np.floor(counts * (budget / total) + rng.random()).astype("i8"))
 
 
 def source_targets(totals: DataFrame, share: float, most_copies: int, weights: Sequence[float]) -> DataFrame:
@@ -99,8 +145,8 @@ def mix_sources(docs: DataFrame, size: Column | None = None, share: float = 1.5,
     The mix has ``share`` times the words of all documents.  Sources in code-point order,
     null last, get the ``weights`` in turn.  ``size`` is a document's length, by default its
     words.  Returns the row as the struct ``doc`` (so that its columns clash with
-    nothing), ``source``, ``size``, ``source_size``, ``target`` and ``copies``.  Documents without words
-    get as many copies as every document of their source.  Reruns choose the same
+    nothing), ``source``, ``size``, ``source_size``, ``target`` and ``copies``.  Documents of all lengths
+    have the same odds of one more copy, also those without words.  Reruns choose the same
     documents; rows that repeat a ``doc_id`` count as documents of their own.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
@@ -110,7 +156,8 @@ def mix_sources(docs: DataFrame, size: Column | None = None, share: float = 1.5,
     targets = source_targets(totals, share, most_copies, weights)
 
     def choose(counts: pd.DataFrame) -> pd.DataFrame:
-        copies, extra = choose_counts(counts["length"].to_numpy("i8"), counts["documents"].to_numpy("i8"), counts["target"].iloc[0])
+        counts = counts.sort_values("length")
+        copies, extra = choose_counts(counts["length"].to_numpy("i8"), counts["documents"].to_numpy("i8"), counts["target"].iloc[0], seed)
         return counts.assign(copies=copies, extra=extra)
 
     lengths = counted.select(F.col("source").alias("of"), F.col("size").alias("length"), "documents")

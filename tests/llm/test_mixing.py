@@ -59,5 +59,23 @@ def test_closest_fill():
         assert (taken <= counts).all() and abs(int(sizes @ taken) - budget) == min(abs(s - budget) for s in sums)
 
 
+def test_all_lengths_have_the_same_odds():
+    sizes = np.arange(1, 201) * 7 % 1_009 + 1  # each length once
+    counts = np.ones(len(sizes), "i8")
+    target = 0.7 * sizes.sum()
+    taken = np.array([mixing.choose_counts(sizes, counts, target, seed)[1] for seed in range(300)])
+    assert (abs(taken @ sizes - target) <= 1).all()
+    often = taken.mean(axis=0)[np.argsort(sizes)]
+    assert often.min() > 0.5 and often.max() < 0.9
+    # the last words can only go to documents that fit them, so the shortest gain a little
+    assert all(abs(part.mean() - 0.7) < 0.08 for part in np.split(often, 5))
+
+
+def test_short_documents_are_taken_too(spark):
+    docs = spark.range(1, 401).selectExpr("id doc_id", "'a' source", "id words")
+    found = mixing.mix_sources(docs, F.col("words"), share=0.8).where("size <= 200").agg(F.sum("copies")).first()[0]
+    assert 140 <= found <= 180
+
+
 def test_empty_table(spark, docs):
     assert mixing.mix_sources(docs.where(F.lit(False))).count() == 0
