@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ FIRST_RANGE, LAST_RANGE = 8, 40
 #: Characters walked through together.
 CELLS = 12_000_000
 SYMBOLS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-_", "u1")
-#: Bands for each range of steps, and sampled steps in a band.
-BANDS, BAND = 16, 8
+#: Bands of a text, sampled steps in a band, and fingerprints whose keys are made at once.
+BANDS, BAND, KEYED = 48, 8, 500
 
 
 @lru_cache(maxsize=1)
@@ -106,20 +107,32 @@ def fingerprint_likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in zip(one, other)], dtype="float64")
 
 
+@lru_cache(maxsize=1)
+def _band_samples() -> np.ndarray:
+    """By length of a fingerprint less one: the samples in each of its bands.
+
+    Every sample has a random time for each place in a band, the sooner the more steps it
+    stands for, and the first one within the fingerprint gets the place.  So two texts
+    have the same sample and character there with a probability equal to their likeness,
+    also if one of them is longer.
+    """
+    width = _shared()[2]
+    times = np.random.default_rng((SEED, BANDS)).exponential(size=(len(width), BANDS * BAND)) / width[:, None]
+    first = times == np.minimum.accumulate(times, axis=0)
+    return np.maximum.accumulate(np.where(first, np.arange(len(width))[:, None], 0), axis=0).astype("<u2").reshape(-1, BANDS, BAND)
+
+
 def band_keys(fingerprint: str) -> list[int]:
-    """Keys that texts share with good odds if most of their steps agree.
+    """Keys of which texts share one with odds of 99.98% at a likeness of 0.8, and more above.
 
-    Each band is a few sampled steps of one range.  A text has the bands of the last two
-    ranges that it fills, so that texts on either side of a power of two still meet; one
-    that fills no range has a single key, its fingerprint.
+    Each band is a few samples from the whole walk, however short.  An empty fingerprint is
+    like no other and has no key.
     """
-    full = len(fingerprint) // SAMPLES
-    keys = [] if full else [f"0:{fingerprint}"]
-    for k in range(max(0, full - 2), full):
-        part = fingerprint[k * SAMPLES : (k + 1) * SAMPLES]
-        rng = np.random.default_rng((SEED, k))
-        keys += [f"{k}:{band}:{''.join(part[i] for i in rng.choice(SAMPLES, BAND, replace=False))}" for band in range(BANDS)]
-    return keys
+    if not fingerprint:
+        return []
+    samples = _band_samples()[len(fingerprint) - 1]
+    seen = np.frombuffer(fingerprint.encode(), "u1")[samples]
+    return [xxhash.xxh64_intdigest(at.tobytes() + x.tobytes(), band) for band, (at, x) in enumerate(zip(samples, seen))]
 
 
 def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -134,12 +147,13 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     def keyed(batches):
         for batch in batches:
-            prints = batch.column("fingerprint").to_pylist()
-            pairs = [(key, x) for x in prints for key in band_keys(x)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in pairs], pa.string()) for k in (0, 1)], ["key", "node"])
+            for at in range(0, batch.num_rows, KEYED):
+                pairs = [(key, x) for x in batch.column("fingerprint").slice(at, KEYED).to_pylist() for key in band_keys(x)]
+                keys = np.array([key for key, _ in pairs], "u8").view("i8")
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x for _, x in pairs], pa.string())], ["key", "node"])
 
     alike = lambda a, b: fingerprint_likeness(a, b) >= least
-    roots = link_by_keys(classes.select("fingerprint").mapInArrow(keyed, "key string, node string"), alike)
+    roots = link_by_keys(classes.select("fingerprint").mapInArrow(keyed, "key long, node string"), alike)
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
     least_id = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     return marked.join(rooted.join(least_id, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
