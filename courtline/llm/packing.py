@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.llm.shared import settle
 from courtline.llm.tokens import encoder, tokenizer_definition
 from courtline.sources.tables import read_table
 
@@ -62,7 +63,8 @@ def pack_documents(documents: DataFrame, costs: Mapping[int, float] = COSTS) ->
     its document, the ``sequence`` that holds it, its ``position`` there and the sequence's
     ``capacity``.  Documents over the largest capacity are cut at multiples of it.  Nothing is
     dropped: documents without tokens (or with a null length) have one piece of length 0,
-    and repeated rows are packed as often as they come.
+    and repeated rows are packed as often as they come.  Rows are first dealt out by their
+    number, so that windows are full however many files or partitions they come from.
     """
     largest = max(costs)
 
@@ -92,7 +94,9 @@ def pack_documents(documents: DataFrame, costs: Mapping[int, float] = COSTS) ->
         if held:
             yield flush()
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "cast(tokens as long) tokens").mapInArrow(pack, PACKED)
+    rows = settle(documents.selectExpr("cast(doc_id as long) doc_id", "cast(tokens as long) tokens"), "token-lengths")
+    # a tenth less than a window each, as parts differ a little in size
+    return rows.repartition(max(1, -(-rows.count() * 10 // (9 * WINDOW)))).mapInArrow(pack, PACKED)
 
 
 def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -34,6 +34,12 @@ def test_packs_every_token(spark):
     assert check(rows, lengths) < 1.02 * sum(lengths.values())
 
 
+def test_small_partitions_are_packed_together(spark):
+    lengths = dict(enumerate(np.random.default_rng(5).lognormal(6.5, 1, 3_000).astype(int).tolist()))
+    rows = packing.pack_documents(spark.createDataFrame(list(lengths.items()), "doc_id long, tokens long").repartition(300)).collect()
+    assert check(rows, lengths) < 1.01 * sum(lengths.values())
+
+
 def test_best_fit_takes_the_tightest_room():
     sequences, positions, capacities = packing.best_fit(np.array([900, 700, 300, 120]), {1024: 1.0})
     assert sequences.tolist() == [0, 1, 1, 0] and positions.tolist() == [0, 0, 700, 900] and capacities.tolist() == [1024, 1024]
