@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.shared import settle
 
+#: Nodes from which a search within a key goes on at once.
+ABREAST = 64
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -36,24 +41,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = settle(smaller.where("a != b").distinct(), "links")
 
 
-def link_by_keys(keys: DataFrame, linked: Callable[[Column, Column], Column]) -> DataFrame:
-    """Components of the graph that links two nodes if they share a key and ``linked`` holds.
+def link_by_keys(keys: DataFrame, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Components of the graph that links two nodes if they share a key and ``alike`` holds.
 
-    ``keys`` has rows of ``key`` and ``node`` (long).  Returns ``node``, ``root`` for nodes that
-    have a link.  First each node is compared with the smallest one of each of its keys.
-    That joins most of a group of near copies.  Then, for each key, only nodes outside its
-    largest component are compared with the others, so groups cost about their size and
-    every link between components is still seen.
+    ``keys`` has rows of ``key`` and ``node``; ``alike`` compares two arrays of nodes, with numpy's
+    broadcasting.  Returns ``node``, ``root`` for nodes that have a link.  Rows move once, sorted by
+    key.  A task then spreads from one node of each key to those like it, and from these on, so
+    that a group of near copies costs about its size and every link is still seen.
     """
-    keys = settle(keys, "keys")
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    members = settle(keys.join(shared.select("key", "first"), "key").select("key", "node", "first"), "shared-keys")
-    roots = connected_components(members.where(linked(F.col("node"), F.col("first"))).select(F.col("node").alias("a"), F.col("first").alias("b")))
-    known = members.select("key", "node").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    sizes = known.groupBy("key", "root").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    open_keys = settle(known.join(mixed, "key"), "open-keys")
-    outside = open_keys.where("root != main").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    bridges = (open_keys.join(outside, "key").where((F.col("root") != F.col("other_root")) & linked(F.col("node"), F.col("other")))
-               .select(F.greatest("root", "other_root").alias("a"), F.least("root", "other_root").alias("b")))
-    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(bridges))
+    kind = keys.schema["node"].dataType.simpleString()
+
+    def link(batches):
+        key, node = np.empty(0, "i8"), None
+        for batch in batches:
+            key = np.concatenate([key, batch.column("key").to_numpy()])
+            own = batch.column("node").to_numpy(zero_copy_only=False)
+            node = own if node is None else np.concatenate([node, own])
+            whole = int(np.searchsorted(key, key[-1])) if len(key) else 0  # the last key may go on
+            yield from told(key[:whole], node[:whole])
+            key, node = key[whole:], node[whole:]
+        if len(key):
+            yield from told(key, node)
+
+    def told(key: np.ndarray, node: np.ndarray):
+        for a, b in shared_key_links(key, node, alike):
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    ordered = keys.select("key", "node").repartition("key").sortWithinPartitions("key", "node")
+    return connected_components(ordered.mapInArrow(link, f"a {kind}, b {kind}"))
+
+
+def shared_key_links(key: np.ndarray, node: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that join, within each run of equal keys, all nodes that steps between ``alike`` ones connect."""
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    sizes = np.diff(np.append(starts, len(key)))
+    starts, sizes = starts[sizes > 1], sizes[sizes > 1]
+    if not len(starts):
+        return
+    first = np.repeat(starts, sizes)
+    row = first + np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    near = alike(node[row], node[first])
+    yield node[row[near]], node[first[near]]
+    ends = np.cumsum(sizes)
+    for k in np.flatnonzero(np.add.reduceat(~near, ends - sizes)):
+        own, reached = node[row[ends[k] - sizes[k] : ends[k]]], near[ends[k] - sizes[k] : ends[k]]
+        root, front, left = own[:1], own[reached], own[~reached]
+        while len(left):
+            while len(front) and len(left):
+                some, front = front[:ABREAST], front[ABREAST:]
+                hit = alike(some[:, None], left).any(axis=0)
+                if hit.any():
+                    yield left[hit], np.repeat(root, int(hit.sum()))
+                    front, left = np.concatenate([front, left[hit]]), left[~hit]
+            root, front, left = left[:1], left[:1], left[1:]

@@ -152,7 +152,7 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 keys = np.array([key for key, _ in pairs], "u8").view("i8")
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x for _, x in pairs], pa.string())], ["key", "node"])
 
-    alike = lambda a, b: fingerprint_likeness(a, b) >= least
+    alike = np.vectorize(lambda a, b: likeness(a, b) >= least, otypes=[bool])
     roots = link_by_keys(classes.select("fingerprint").mapInArrow(keyed, "key long, node string"), alike)
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root"))
     least_id = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))

@@ -105,10 +105,8 @@ def token_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            encode, lengths = encoder(definition.value), []
-            for at in range(0, batch.num_rows, 200):
-                lengths += [len(ids) + 1 for ids in encode.encode([x or "" for x in batch.column("text").slice(at, 200).to_pylist()])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], ["doc_id", "tokens"])
+            lengths = encoder(definition.value).lengths(batch.column("text")) + 1
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths)], ["doc_id", "tokens"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(count, "doc_id long, tokens long")
 

@@ -2,10 +2,10 @@
 
 A 64-bit fingerprint is cut into segments of 22, 21 and 21 bits.  If two fingerprints
 differ in at most 4 bits, then in some two segments together they differ in at most 2:
-either one segment is equal, or two segments differ in one bit each.  Equal segments
-are keys themselves.  For the other case the binary Golay code helps: it places a
-codeword within 3 bits of every 23-bit word, and a word has at most 6 codewords within
-4 bits.  If x and y differ in one bit, then the codeword nearest to x is within 4 bits
+either one segment is equal, or two segments differ in one bit each.  An equal segment
+makes five keys, each with a fifth of the other bits, as one of these is equal too.  For
+the other case the binary Golay code helps: it places a codeword within 3 bits of every
+23-bit word, and a word has at most 6 codewords within 4 bits.  If x and y differ in one bit, then the codeword nearest to x is within 4 bits
 of y, and the reverse.  So pairs (nearest codeword of one segment, nearby codeword of
 another), both ways round, match.  The third segment then differs in at most 2 bits, so one
 of three parts of it is equal; each part makes such a pair a key of its own.  That keeps
@@ -88,13 +88,17 @@ def search_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each fingerprint and the rows they belong to; up to 4 differing bits leave a common key."""
     segments = [(bits.view("u8") >> np.uint64(at) & np.uint64((1 << n) - 1)).astype("i8") for at, n in SEGMENTS]
     near = [nearby_codewords(x) for x in segments]
-    columns = [(k << 32 | x)[:, None] for k, x in enumerate(segments)]
+    columns = []
+    for k, segment in enumerate(segments):
+        one, other = (segments[i] for i in range(3) if i != k)
+        rest = one << 21 | other
+        columns += [(1 << 60 | 5 * k + part << 40 | (rest >> 9 * part & 511) << 22 | segment)[:, None] for part in range(5)]
     for i, j in combinations(range(len(SEGMENTS)), 2):
         pairs = np.concatenate([near[i][:, :1] << 12 | near[j], near[i] << 12 | near[j][:, :1]], axis=1)
         (rest,) = {0, 1, 2} - {i, j}
         for part in range(3):  # of 7 bits, the last one of what is left
             equal = segments[rest] >> 7 * part & (127 if part < 2 else 255)
-            columns.append(len(SEGMENTS) + 3 * rest + part << 32 | equal[:, None] << 24 | pairs)
+            columns.append(3 * rest + part << 32 | equal[:, None] << 24 | pairs)
     keys = np.sort(np.concatenate(columns, axis=1), axis=1)
     new = np.concatenate([np.ones((len(keys), 1), bool), keys[:, 1:] != keys[:, :-1]], axis=1)
     return keys[new], np.repeat(np.arange(len(keys)), new.sum(axis=1))
@@ -121,7 +125,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = MOST_BITS)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(bits[rows])], ["key", "node"])
 
     keys = classes.select("bits").mapInArrow(keyed, "key long, node long")
-    roots = link_by_keys(keys, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= most_bits)
+    roots = link_by_keys(keys, lambda a, b: np.bitwise_count((a ^ b).view("u8")) <= most_bits)
     rooted = settle(classes.join(roots, F.col("bits") == F.col("node"), "left").select("bits", "first_doc", F.coalesce("root", "bits").alias("root")), "fingerprint-roots")
     least = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     return marked.join(rooted.join(least, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")

@@ -156,11 +156,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         def documents():
             batch = first
             while batch is not None:
-                for at in range(0, batch.num_rows, 200):
-                    part = batch.slice(at, 200)
-                    texts = [x or "" for x in part.column("text").to_pylist()]
-                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode.encode(texts)):
-                        yield doc_id, np.concatenate([ids, end])
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.encode(batch.column("text"))):
+                    yield doc_id, np.concatenate([ids, end])
                 batch = next(batches, None)
 
         number = TaskContext.get().partitionId()

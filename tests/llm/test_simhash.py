@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-from courtline.llm import simhash
+from courtline.llm import components, simhash
 
 # Made up for the test: short, empty and null texts, odd white space and case, a long repeated text.
 TEXTS = [None, "", " \n", "One two", "one\x0btwo", "a b c d e f g h", "A  b c\nd e f g h", "É é x y z", "é é x y z", "w " * 70_000] + [
@@ -76,6 +76,38 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert {x.doc_id: x.component_id for x in simhash.near_duplicates(known).collect()} == plain_components(ids, bits)
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    places = rng.choice(64, 14, replace=False)  # the bits in which the copies of each text differ
+    bits = []
+    for centre in rng.integers(0, 2**63, 2).tolist():
+        bits += [centre ^ sum(1 << int(p) for p in places[rng.random(14) < 0.4]) for _ in range(900)]
+    known = spark.createDataFrame(list(enumerate(np.array(bits, "u8").view("i8").tolist())), "doc_id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs)
+    assert {x.doc_id: x.component_id for x in simhash.near_duplicates(known).collect()} == plain_components(list(range(len(bits))), bits)
+
+
+def test_links_within_keys_equal_all_pairs():
+    rng = np.random.default_rng(8)
+    alike = lambda a, b: np.bitwise_count(a ^ b) <= 2
+    for _ in range(200):
+        rows = np.unique(np.stack([rng.integers(0, 6, 60), rng.integers(0, 2**9, 60)], axis=1), axis=0)
+        links = [(a, b) for x, y in components.shared_key_links(rows[:, 0], rows[:, 1], alike) for a, b in zip(x.tolist(), y.tolist())]
+        pairs = [(a, b) for k, a in rows.tolist() for j, b in rows.tolist() if k == j and (a ^ b).bit_count() <= 2]
+        assert joined(links, rows[:, 1]) == joined(pairs, rows[:, 1])
+
+
+def joined(links, nodes):
+    """The smallest node that each one reaches."""
+    root = {x: x for x in nodes.tolist()}
+    while True:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            return root
+
+
 def test_documents(spark):
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(TEXTS)] + [(5, "a b c d e f g h", 0), (None, "alone in the world today", 0)], "doc_id long, text string, bits long")
     found = simhash.near_duplicates(docs).collect()

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,9 +31,9 @@ def test_encoder_equals_tokenizer_on_whole_texts():
     plain = Tokenizer.from_str(definition)
     assert Encoder(definition).words_apart
     forgetful = Encoder(definition)
-    forgetful.MOST_WORDS = forgetful.MOST_PIECES = 3
-    assert [x.tolist() for x in forgetful.encode(TEXTS)] == [x.tolist() for x in Encoder(definition).encode(TEXTS)]
-    assert [x.tolist() for x in Encoder(definition).encode(TEXTS)] == [plain.encode(x, add_special_tokens=False).ids for x in TEXTS]
+    forgetful.MOST_PIECES, forgetful.PORTION = 3, 20
+    assert [x.tolist() for x in forgetful.encode(pa.array(TEXTS))] == [x.tolist() for x in Encoder(definition).encode(pa.array(TEXTS))]
+    assert [x.tolist() for x in Encoder(definition).encode(pa.array(TEXTS))] == [plain.encode(x, add_special_tokens=False).ids for x in TEXTS]
 
 
 def test_random_access(tmp_path, monkeypatch):
