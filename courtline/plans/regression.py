@@ -1,40 +1,43 @@
 """Points models: least squares, ridge, boosted trees, the stacked blend, and daily point forecasts.
 
 Linear models are solved from distributed sufficient statistics; boosted
-trees are MLlib's ``GBTRegressor``.  Fitted models are saved to the store as
+trees grow from histograms (``operators/boosting.py``).  Fitted models are saved to the store as
 one bundle per market and reloaded for scoring.
 """
 
 from __future__ import annotations
 
 import json
-import math
+import random
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.operators.boosting import BoostedTrees, Fit, Setting, fit_boosted_trees
 from courtline.operators.linalg import combine, linear_prediction, solve, sufficient_statistics
 from courtline.operators.positions import contiguous_folds
 from courtline.plans.scoring import aligned_wide, slate_features
 from courtline.plans.selection import forecast_metrics, selected_features
 from courtline.plans.training import feature_version, random_split, split_training
 from courtline.schema import DEFAULT_RUN_DATE, MODEL_FEATURES
-from courtline.session import shared_dir, store_dir
+from courtline.session import store_dir
 from courtline.sources.store import stored
 
 KEY = ["game_id", "player_id"]
 RIDGE_ALPHA = 1.0
 BOOSTED_TREES = 1000
-# Boosting state is checkpointed to the shared folder every this many rounds,
-# which keeps the lineage of a 1,000-round fit short.
-CHECKPOINT_INTERVAL = 10
-# Training rows of one task of a boosted fit.
-ROWS_TOGETHER = 20_000
-
-# Setting of the boosted points model: a slow rate for its 1,000 trees, and trees of up to 32 leaves.
-BOOSTED_SETTING = {"num_leaves": 31, "learning_rate": 0.01, "min_child_samples": 20, "subsample": 1.0, "colsample": 1.0}
+# The search compares settings by shorter fits: this many trees each.
+SEARCH_DRAWS, SEARCH_TREES, SEARCH_FOLDS = 80, 50, 5
+SEARCH_GRID = {
+    "num_leaves": [31, 50, 75, 100, 150],
+    "learning_rate": [0.005, 0.01, 0.05],
+    "max_depth": [-1, 10, 15, 20],
+    "min_child_samples": [10, 20, 30, 50],
+    "subsample": [0.7, 0.8, 0.9, 1.0],
+    "colsample": [0.7, 0.8, 0.9, 1.0],
+    "reg_alpha": [0.0, 0.1, 0.5],
+    "reg_lambda": [0.0, 0.1, 0.5],
+}
 
 
 def bundle_dir(spark: SparkSession, root: str, market: str = "points") -> str:
@@ -113,58 +116,87 @@ def ridge_cross_validation(spark: SparkSession, root: str, alpha: float = RIDGE_
 
 # ---------------------------------------------------------------- boosted trees
 
-def assembled(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
-    va = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return va.transform(df.na.fill(0.0, subset=features))
+def feature_array(features: list[str] = MODEL_FEATURES) -> Column:
+    """The features as one array column; nulls become 0 where trees read it."""
+    return F.array(*[F.col(f).cast("double") for f in features])
 
 
-def boosted_estimator(setting: dict, trees: int = BOOSTED_TREES, seed: int = 42) -> GBTRegressor:
-    """MLlib boosted trees for a setting; the depth is the least that holds ``num_leaves`` leaves."""
-    return GBTRegressor(
-        featuresCol="features", labelCol="pts", weightCol="weight", maxIter=trees,
-        stepSize=setting["learning_rate"], maxDepth=math.ceil(math.log2(setting["num_leaves"])),
-        minInstancesPerNode=setting["min_child_samples"], subsamplingRate=setting["subsample"],
-        featureSubsetStrategy=str(setting["colsample"]) if setting["colsample"] < 1 else "all",
-        seed=seed, checkpointInterval=CHECKPOINT_INTERVAL)
+def drawn_settings(draws: int = SEARCH_DRAWS, seed: int = 42) -> list[dict]:
+    """Seeded draws from the grid, each value on its own."""
+    rng = random.Random(seed)
+    return [{name: rng.choice(values) for name, values in SEARCH_GRID.items()} for _ in range(draws)]
 
 
-def fit_boosted(spark: SparkSession, root: str) -> GBTRegressionModel:
-    """The boosted points model on all train rows, weighted by recency.
+def search_settings(train: DataFrame, key: list[str], settings: list[dict], trees: int = SEARCH_TREES,
+                    folds: int = SEARCH_FOLDS) -> list[float | None]:
+    """Mean R squared of each setting over walk-forward folds of ``train``; all fits grow side by side.
 
-    The saved model is taken only if it was fitted to the present state of the feeds.
+    ``train`` needs ``x``, ``y``, ``weight`` and a ``position`` from 0.  Fold i learns from the rows before
+    its test block only.  Folds without rows, or whose labels don't vary, don't count.
     """
-    path, version = f"{bundle_dir(spark, root)}/boosted", feature_version(spark, root)
-    if stored(spark, f"{path}_inputs") and load_json(spark, f"{path}_inputs")["version"] == version:
-        return GBTRegressionModel.load(path)
-    shared_dir(spark)
+    m = train.count()
+    block = m // (folds + 1)
+    first = m - folds * block
+    part = F.when(F.col("position") < first, 0).otherwise(1 + F.floor((F.col("position") - first) / max(block, 1)))
+    fits = [Fit(Setting(trees=trees, **setting), frozenset(range(k + 1)), frozenset({k + 1})) for setting in settings for k in range(folds)]
+    quality = [r2 for _, r2 in fit_boosted_trees(train.withColumn("part", part.cast("int")), fits, key)]
+    each = [[x for x in quality[k : k + folds] if x is not None] for k in range(0, len(quality), folds)]
+    return [sum(x) / len(x) if x else None for x in each]
+
+
+def boosting_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Train rows as the booster reads them."""
     train, _ = train_test(spark, root)
-    # every tree reads the rows again: keep them, in as few parts as their number asks for
-    rows = assembled(train).select("features", "pts", "weight").coalesce(max(1, train.count() // ROWS_TOGETHER)).persist()
-    boosted_estimator(BOOSTED_SETTING).fit(rows).write().overwrite().save(path)
+    return train.select(*KEY, "position", feature_array().alias("x"), F.col("pts").cast("double").alias("y"), "weight", F.lit(0).alias("part"))
+
+
+SEARCH_COLUMNS = ("draw int, num_leaves int, learning_rate double, max_depth int, min_child_samples int, subsample double, "
+                  "colsample double, reg_alpha double, reg_lambda double, mean_r2 double, best boolean")
+
+
+def boosted_random_search(spark: SparkSession, root: str) -> DataFrame:
+    """Score 80 drawn settings on walk-forward folds, refit the best on all train rows with 1,000 trees and save it."""
+    rows = boosting_rows(spark, root).persist()
+    settings = drawn_settings()
+    quality = search_settings(rows, KEY, settings)
+    best = max(range(len(settings)), key=lambda k: (quality[k] is not None, quality[k] or 0.0, -k))
+    (model, _), = fit_boosted_trees(rows, [Fit(Setting(trees=BOOSTED_TREES, **settings[best]))], KEY)
     rows.unpersist()
-    save_json(spark, f"{path}_inputs", {"version": version})
-    return GBTRegressionModel.load(path)
+    path = f"{bundle_dir(spark, root)}/boosted"
+    model.save(spark, path)
+    save_json(spark, f"{path}_inputs", {"version": feature_version(spark, root), "features": MODEL_FEATURES, "setting": settings[best]})
+    found = [(k, *setting.values(), quality[k], k == best) for k, setting in enumerate(settings)]
+    return spark.createDataFrame(found, SEARCH_COLUMNS)
+
+
+def fit_boosted(spark: SparkSession, root: str) -> BoostedTrees:
+    """The boosted points model on all train rows, weighted by recency, with the best setting of the search.
+
+    The saved model is taken only if it was fitted to the present state of the feeds.
+    """
+    path = f"{bundle_dir(spark, root)}/boosted"
+    if not (stored(spark, f"{path}_inputs") and load_json(spark, f"{path}_inputs")["version"] == feature_version(spark, root)):
+        boosted_random_search(spark, root)
+    return BoostedTrees.load(spark, path)
 
 
-def saved_boosted(spark: SparkSession, root: str) -> GBTRegressionModel:
+def saved_boosted(spark: SparkSession, root: str) -> BoostedTrees:
     """The saved model for scoring, whatever it was fitted to; fitted first if there is none."""
     path = f"{bundle_dir(spark, root)}/boosted"
-    return GBTRegressionModel.load(path) if stored(spark, f"{path}_inputs") else fit_boosted(spark, root)
+    return BoostedTrees.load(spark, path) if stored(spark, f"{path}_inputs") else fit_boosted(spark, root)
 
 
 def boosted_points_model(spark: SparkSession, root: str) -> DataFrame:
     """Boosted-tree forecast on the 70 features, for the test rows."""
     model = fit_boosted(spark, root)
     _, test = train_test(spark, root)
-    return model.transform(assembled(test)).select(*KEY, "pts", "prediction")
+    return test.select(*KEY, "pts", model.score(feature_array()).alias("prediction"))
 
 
 def boosted_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importances of the boosted model (summing to 1) with the ten largest flagged."""
-    model = fit_boosted(spark, root)
-    imp = model.featureImportances.toArray()
-    total = float(imp.sum()) or 1.0
-    rows = [(f, float(v) / total) for f, v in zip(MODEL_FEATURES, imp)]
+    shares = fit_boosted(spark, root).importance(len(MODEL_FEATURES))
+    rows = [(f, float(v)) for f, v in zip(MODEL_FEATURES, shares)]
     top = {f for f, _ in sorted(rows, key=lambda r: (-r[1], r[0]))[:10]}
     return spark.createDataFrame([(f, v, f in top) for f, v in rows], "feature string, importance double, top_ten boolean")
 
@@ -217,7 +249,7 @@ def regression_model_training(spark: SparkSession, root: str) -> DataFrame:
     cv = ridge_cross_validation(spark, root).where(F.col("fold") == "mean").first()["r2"]
     rows.append(("points", "ridge", "cv_r2", cv))
     boosted = fit_boosted(spark, root)
-    rows += _metric_rows("boosted", boosted.transform(assembled(test)))
+    rows += _metric_rows("boosted", test.withColumn("prediction", boosted.score(feature_array())))
     stack = stacked_points_model(spark, root).first()
     rows += [("points", "stacked", "r2", stack["r2"]), ("points", "stacked", "mse", stack["mse"])]
     report = spark.createDataFrame(rows, "market string, model string, metric string, value double")
@@ -238,10 +270,9 @@ def check_reload(spark: SparkSession, root: str, rows: DataFrame) -> None:
     features, b, w = linear_fit(spark, root, 0.0)
     if linear["weights"] != w or linear["intercept"] != b:
         raise AssertionError("saved linear model differs from the fitted one")
-    reloaded = GBTRegressionModel.load(f"{bundle_dir(spark, root)}/boosted")
-    a = fit_boosted(spark, root).transform(assembled(rows)).select(*KEY, F.col("prediction").alias("a"))
-    c = reloaded.transform(assembled(rows)).select(*KEY, F.col("prediction").alias("c"))
-    diff = a.join(c, KEY).agg(F.max(F.abs(F.col("a") - F.col("c")))).first()[0]
+    reloaded = BoostedTrees.load(spark, f"{bundle_dir(spark, root)}/boosted")
+    fitted = fit_boosted(spark, root)
+    diff = rows.agg(F.max(F.abs(fitted.score(feature_array()) - reloaded.score(feature_array())))).first()[0]
     if diff is not None and diff > 1e-9:
         raise AssertionError("reloaded boosted model predicts differently")
 
@@ -256,8 +287,7 @@ def point_forecasts(spark: SparkSession, root: str, rows: DataFrame) -> DataFram
     if missing:
         raise ValueError(f"scoring rows lack model features: {missing}")
     boosted = saved_boosted(spark, root)
-    scored = boosted.transform(assembled(rows)).withColumnRenamed("prediction", "pts_boosted_model")
-    return scored.withColumn(
+    return rows.withColumn("pts_boosted_model", boosted.score(feature_array())).withColumn(
         "pts_linear_model", linear_prediction(linear["features"], linear["intercept"], linear["weights"]))
 
 

@@ -8,7 +8,7 @@ no partial rows behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -75,11 +75,15 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: str, touched:
     A touched partition that has no rows any more gets one of nulls in their place,
     which ``present_rows`` leaves out.
     """
-    if touched:
-        kind = rows.schema[partition_by].dataType
-        marks = rows.sparkSession.createDataFrame([(x,) for x in touched], f"{partition_by} {kind.simpleString()}")
-        rows = rows.unionByName(marks, allowMissingColumns=True)
-    _writer(rows, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    written = Observation()
+    # one number for each touched partition, counted as the rows are written
+    counts = [F.count(F.when(F.col(partition_by).eqNullSafe(F.lit(x)), 1)).alias(str(k)) for k, x in enumerate(touched or [])]
+    write = lambda x: _writer(x, partition_by, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    write(rows.observe(written, *counts) if counts else rows)
+    if empty := [(x,) for k, x in enumerate(touched or []) if not written.get[str(k)]]:
+        kind = rows.schema[partition_by].dataType.simpleString()
+        marks = rows.sparkSession.createDataFrame(empty, f"{partition_by} {kind}")
+        write(rows.where("false").unionByName(marks, allowMissingColumns=True))
 
 
 def present_rows(stored_rows: DataFrame, partition_by: str) -> DataFrame:

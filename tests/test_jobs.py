@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import players, quotes, schedule, teams, training
-from courtline.sources.store import append_new_keys, read_stored
+from courtline.sources.store import append_new_keys, overwrite_partitions, present_rows, read_stored
 from courtline.streaming import quotes as quote_stream
 
 
@@ -51,6 +51,16 @@ def test_append_new_keys_is_idempotent(spark):
     assert read_stored(spark, path).count() == 3
 
 
+def test_only_emptied_partitions_get_a_mark(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-parts-')}/t"
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("d", 3)], "v string, p int")
+    overwrite_partitions(rows, path, "p", [1, 2, 3])
+    assert same(read_stored(spark, path).select("v", "p"), rows)
+    overwrite_partitions(rows.where("v = 'a'"), path, "p", [1, 2])
+    assert sorted((r.p, r.v or "") for r in read_stored(spark, path).collect()) == [(1, "a"), (2, ""), (3, "d")]
+    assert same(present_rows(read_stored(spark, path), "p").select("v", "p"), rows.where("v in ('a', 'd')"))
+
+
 def test_quote_stream_with_late_files_equals_batch(spark, tiny):
     scratch = tempfile.mkdtemp(prefix="run-stream-")
     os.makedirs(f"{scratch}/src")

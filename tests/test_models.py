@@ -1,15 +1,15 @@
 """Model fits on planted signal: ranges, reload, and better-than-mean forecasts."""
 
-import tempfile
+
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from courtline.operators.logistic import fit_logistic
 from courtline.plans import classification
-from courtline.plans.regression import BOOSTED_SETTING, assembled, boosted_estimator
-from courtline.plans.selection import forecast_metrics
+from courtline.plans.regression import SEARCH_GRID, drawn_settings, search_settings
+from courtline.schema import NO_BET
 
 
 @pytest.fixture(scope="module")
@@ -22,21 +22,21 @@ def planted(spark):
     return spark.createDataFrame(rows, "name_key string, over int, pts double, weight double, a double, b double, c double")
 
 
-def test_boosted_beats_the_mean_and_reloads(spark, planted):
-    data = assembled(planted, ["a", "b", "c"])
-    model = boosted_estimator(dict(BOOSTED_SETTING, learning_rate=0.05), trees=30).fit(data)
-    scored = model.transform(data)
-    assert forecast_metrics(scored, "pts", "prediction").first()["r2"] > 0.5
-    path = f"{tempfile.mkdtemp(prefix='run-model-')}/boosted"
-    model.write().overwrite().save(path)
-    again = GBTRegressionModel.load(path).transform(data)
-    diff = scored.select("name_key", F.col("prediction").alias("a")).join(
-        again.select("name_key", F.col("prediction").alias("b")), "name_key").agg(
-        F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
-    assert diff < 1e-12
+def test_search_prefers_settings_that_learn(spark, planted):
+    rows = planted.select("name_key", F.array("a", "b", "c").alias("x"), F.col("pts").alias("y"), "weight", F.expr("cast(substr(name_key, 2) as int)").alias("position"))
+    slow, fast = (dict(drawn_settings(1)[0], num_leaves=31, min_child_samples=10, learning_rate=rate) for rate in (0.005, 0.05))
+    quality = search_settings(rows, ["name_key"], [slow, fast], trees=40)
+    assert quality[1] > 0.5 > quality[0] > 0
+    assert search_settings(rows.limit(3), ["name_key"], [slow]) == [None]
+
+
+def test_drawn_settings_lie_in_the_grid():
+    settings = drawn_settings()
+    assert len(settings) == 80 and settings == drawn_settings() and settings != drawn_settings(seed=1)
+    assert all(value in SEARCH_GRID[name] for setting in settings for name, value in setting.items())
 
 
-@pytest.mark.parametrize("kind", ["logistic", "forest"])
+@pytest.mark.parametrize("kind", ["logistic", "forest", "boosted", "stacked"])
 def test_classifier_probabilities(spark, planted, kind):
     data = classification.with_vector(planted.withColumn("quote_day", F.lit("2025-01-01").cast("date")),
                                       ["a", "b", "c"])
@@ -58,6 +58,14 @@ def test_calibrated_probabilities_in_range(spark, planted):
     assert 0.0 <= low <= high <= 1.0
 
 
+def test_folds_side_by_side_equal_separate_fits(spark, planted):
+    data = classification.with_vector(planted.withColumn("fold", F.expr("cast(substr(name_key, 2) as int) % 3")), ["a", "b", "c"])
+    rows = data.select(F.col("features").alias("x"), F.col("over").alias("y"), F.col("fold").alias("part"))
+    together = fit_logistic(rows, [frozenset({1, 2}), frozenset({0, 2}), None], penalty=1.0)
+    for weights, own in zip(together, [rows.where("part != 0"), rows.where("part != 1"), rows]):
+        assert np.abs(weights - fit_logistic(own, [None], penalty=1.0)[0]).max() < 1e-6
+
+
 def test_one_label_gives_its_smoothed_share(spark, planted):
     data = planted.where("over = 1").limit(8).withColumn("quote_day", F.lit("2025-01-01").cast("date"))
     data = classification.with_vector(data, ["a", "b", "c"])
@@ -65,9 +73,9 @@ def test_one_label_gives_its_smoothed_share(spark, planted):
     assert len(rows) == 8 and all(r.proba == 0.9 for r in rows)
 
 
-def test_no_thresholds_recommend_no_bets(spark):
-    rows = spark.createDataFrame([(0.99,), (None,)], "p double")
-    assert [r[0] for r in rows.select(classification.recommendation(F.col("p"), None, None)).collect()] == ["No Bet Recommendation", None]
+def test_thresholds_are_strict(spark):
+    rows = spark.createDataFrame([(0.56,), (0.55,), (0.45,), (0.44,), (None,)], "p double")
+    assert [r[0] for r in rows.select(classification.recommendation(F.col("p"), 0.55, 0.45)).collect()] == ["Over", NO_BET, NO_BET, "Under", None]
 
 
 def test_leaking_feature_is_flagged(spark):
