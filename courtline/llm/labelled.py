@@ -24,4 +24,4 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str, each: int
     order = F.xxhash64("doc_id")
     chosen = reduce(DataFrame.union, [known.where(F.col("label") == k).orderBy(order, "doc_id").limit(each).select(F.col("doc_id").alias("known_id"), "label") for k in (0, 1)])
     # at most 2 * each rows of two numbers
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id")).select("doc_id", "text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id")).select("doc_id", "text", "label")

@@ -140,8 +140,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     ids = settle(near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("known_id"))
                  .agg(F.bool_or(own).alias("first"), F.count("*").alias("n")).where("not first or n > 1"), "duplicate-ids")
     later, repeated = ids.where("not first").select("known_id"), ids.where("first").select("known_id")
-    match = F.col("doc_id") == F.col("known_id")
-    left = docs.join(later, match, "left_anti")
+    left = docs.join(later, docs["doc_id"] == later["known_id"], "left_anti")
+    match = left["doc_id"] == repeated["known_id"]
     return left.join(repeated, match, "left_anti").union(left.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))
 
 
