@@ -37,7 +37,6 @@ CODES = 1 << 18
 KNOWN_WORDS = 200_000
 #: Texts that are taken apart at once; few, as some are very long.
 TOGETHER = 200
-WITNESSES = 4
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -228,34 +227,54 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def worst_sentences(sentences: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sentence of each document that ``weights`` rate highest, of all it has, and the documents' labels.
+
+    Documents without a sentence like some landmark get a row of zeros.  Only the chosen
+    sentences leave the executors: one for each labelled document.
+    """
+
+    def choose(batches):
+        for batch in batches:
+            rows = [np.reshape(x, (-1, len(weights))) for x in batch.column("rows").to_numpy(zero_copy_only=False)]
+            worst = [x[np.argmax(x @ weights)] if len(x) else np.zeros(len(weights)) for x in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(worst, pa.list_(pa.float64()))], ["doc_id", "label", "row"])
+
+    found = sentences.mapInArrow(choose, "doc_id long, label int, row array<double>").toPandas().sort_values("doc_id")
+    return np.stack(found["row"].to_numpy()), found["label"].to_numpy("f8")
+
+
 def train(docs: DataFrame, labels: DataFrame, each: int = LEARNED) -> KernelModel:
     """Learn ``labels.toxic`` from the sentences of at most ``each`` documents of either class.
 
-    A document's label goes to its sentence nearest to being toxic.  Without toxic or
-    clean documents all scores are the same.
+    A document's label goes to its sentence nearest to being toxic.  Equal texts count
+    once, and not at all if their labels differ.  Without toxic or clean documents all
+    scores are the same.
     """
-    known = settle(training_documents(docs, labels, "toxic", each).dropDuplicates(["doc_id"]).dropDuplicates(["text"]).selectExpr("cast(doc_id as long) doc_id", "text", "cast(label as int) label"), "toxicity-documents")
+    known = training_documents(docs, labels, "toxic", each).groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    known = known.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
+    known = settle(known.selectExpr("cast(doc_id as long) doc_id", "text", "cast(label as int) label"), "toxicity-documents")
     counts = {x["label"]: x["count"] for x in known.groupBy("label").count().collect()}
     if len(counts) < 2:
         return KernelModel([], np.zeros(1), float("-inf" if counts.get(0) else "inf") if counts else 0.0)
     found = likely_landmarks(known, counts[1], counts[0]).limit(10 * LANDMARKS)
     chosen = choose_landmarks([x.word for x in found.select("word").collect()])
+    width = max(1, len(chosen))
 
-    def witnesses(batches):
+    def describe(batches):
         for batch in batches:
-            found = landmarks(chosen).sentences(batch.column("text").to_pylist())
-            rows = [x[np.argsort(-x.sum(axis=1), kind="stable")[:WITNESSES]].reshape(-1) for x in found]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "label", "rows"])
-
-    found = known.mapInArrow(witnesses, "doc_id long, label int, rows array<double>").toPandas().sort_values("doc_id")
-    width, y = max(1, len(chosen)), found["label"].to_numpy("f8")
-    sentences = [np.reshape(x, (-1, width)) for x in found["rows"]]
-    kernel = Landmarks(chosen).likeness(chosen) if chosen else np.eye(1)
-    model = KernelModel(chosen, np.ones(width), 0.0)
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                rows = [x.reshape(-1) for x in landmarks(chosen).sentences(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "label", "rows"])
+
+    sentences = settle(known.mapInArrow(describe, "doc_id long, label int, rows array<double>"), "toxicity-sentences")
+    kernel, model = Landmarks(chosen).likeness(chosen) if chosen else np.eye(1), KernelModel(chosen, np.ones(width), 0.0)
     for _ in range(3):  # the worst sentence depends on the model, and the model on it
-        worst = np.array([x[np.argmax(x @ model.weights)] if len(x) else np.zeros(width) for x in sentences])
+        worst, y = worst_sentences(sentences, model.weights)
         model.weights, model.bias = fit_machine(worst, y, kernel)
-    model.slope, model.offset = calibrate(np.array([model.margin(x) for x in sentences]), y)
+    worst, y = worst_sentences(sentences, model.weights)
+    model.slope, model.offset = calibrate(np.array([model.margin(x[None]) for x in worst]), y)
     return model
 
 

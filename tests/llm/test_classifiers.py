@@ -55,6 +55,22 @@ def test_labels_that_say_nothing(spark, rude):
     assert docs.limit(0).select(quality.quality_score(known), toxicity.toxicity_score(model)).count() == 0
 
 
+def test_equal_texts_with_contradictory_labels_teach_nothing(spark, rude):
+    docs, labels = rude.select("doc_id", "text"), rude.select("doc_id", "toxic")
+    again = docs.selectExpr("doc_id + 10000 doc_id", "text").where("doc_id % 3 = 0")
+    opposite = labels.selectExpr("doc_id + 10000 doc_id", "1 - toxic toxic").where("doc_id % 3 = 0")
+    found = [toxicity.train(docs.union(again).repartition(parts), labels.union(opposite)) for parts in (2, 5)]
+    assert found[0].words == found[1].words and np.allclose(found[0].weights, found[1].weights)
+
+
+def test_each_sentence_can_bear_the_label(spark):
+    """The one telling sentence comes after many that are alike to other landmarks."""
+    rows = [(1, 1, [0.9, 0.0] * 50 + [0.1, 0.8]), (2, 0, [0.5, 0.1]), (3, 0, [])]
+    sentences = spark.createDataFrame(rows, "doc_id long, label int, rows array<double>")
+    worst, labels = toxicity.worst_sentences(sentences, np.array([0.1, 1.0]))
+    assert worst.tolist() == [[0.1, 0.8], [0.5, 0.1], [0.0, 0.0]] and labels.tolist() == [1, 0, 0]
+
+
 def test_pairs_learn_what_single_tables_cannot():
     rng = np.random.default_rng(2)
     rows = rng.random((4_000, 3))
