@@ -68,6 +68,13 @@ def run_day_window_utc(day: str) -> tuple[Column, Column]:
     return start, end
 
 
+def local_day(instant: Column, zone: str) -> Column:
+    """Calendar day of an instant in a named zone, summer time included, whatever the session's zone is."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = start + F.make_dt_interval(secs=F.unix_seconds(instant))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
+
+
 def parse_utc_instant(col: Column) -> Column:
     """ISO text ending in 'Z' (or an offset) to an instant."""
     return F.coalesce(

@@ -88,6 +88,12 @@ def top_n_per_group(df: DataFrame, partition: list[str], order: list[Column], n:
     return out if rank_col else out.drop(name)
 
 
+def without_repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Only the rows whose ``keys`` no other row has."""
+    w = Window.partitionBy(*keys)
+    return df.withColumn("_rows", F.count(F.lit(1)).over(w)).where(F.col("_rows") == 1).drop("_rows")
+
+
 def skip_first_n(df: DataFrame, partition: list[str], order: list[str], n: int = 3) -> DataFrame:
     """Drop the first ``n`` rows of each group (warm-up rows)."""
     w = Window.partitionBy(*partition).orderBy(*order)

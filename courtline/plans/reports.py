@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from courtline.functions.money import bet_risk, to_win_profit
 from courtline.functions.names import with_name_key
-from courtline.operators.windows import top_n_per_group
+from courtline.operators.windows import top_n_per_group, without_repeated_keys
 from courtline.plans.dictionary import name_dictionary_table
+from courtline.plans.players import player_games_of
 from courtline.plans.reference_sql import PLAYED_PLAYER_GAMES_CTES, SETTLED_PICKS_CTES
-from courtline.plans.settlement import keyed_player_games, settle, settled_picks
+from courtline.plans.settlement import settle, settled_picks
 from courtline.sources.tables import read_table
 
 
@@ -27,12 +28,13 @@ def best_bets(pick_log: DataFrame, games: DataFrame, dictionary: DataFrame) -> D
 
     All runs of a day compete, not only the latest.  ``proba`` is P(Over) as logged, for Under
     picks too; without one a pick comes last.  Ties go to the latest pick, then the smaller line.
+    A pick whose name stands for several player-games that day cannot be graded and is left out.
     """
     bets = pick_log.where(F.col("recommendation").isin("Over", "Under")).withColumn("pick_day", F.to_date("quoted_at"))
     order = [F.desc_nulls_last("proba"), F.desc("quoted_at"), F.asc("line")]
     best = top_n_per_group(with_name_key(bets, "player", dictionary=dictionary), ["market", "name_key", "pick_day"], order, 1)
     price = F.when(F.col("recommendation") == "Over", F.col("over_price")).otherwise(F.col("under_price"))
-    graded = settle(best, games).withColumn("price", price)
+    graded = settle(best, without_repeated_keys(games, ["name_key", "game_date"])).withColumn("price", price)
     win = F.col("result") == F.col("recommendation")
     return graded.select(
         "market", "player", "game_date", "line", "recommendation", "proba", "quoted_at", "actual", "result", "price",
@@ -42,7 +44,7 @@ def best_bets(pick_log: DataFrame, games: DataFrame, dictionary: DataFrame) -> D
 
 def best_bet_per_day(spark: SparkSession, root: str) -> DataFrame:
     names = name_dictionary_table(spark, root)
-    return best_bets(read_table(spark, root, "pick_log"), keyed_player_games(read_table(spark, root, "box_scores"), names), names)
+    return best_bets(read_table(spark, root, "pick_log"), player_games_of(spark, root), names)
 
 
 def roi_columns(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from courtline.functions.money import over_label
 from courtline.operators.joins import prior_event_id
 from courtline.operators.positions import contiguous_folds, global_positions, holdout_by_position, walk_forward
-from courtline.operators.windows import skip_first_n
+from courtline.operators.windows import next_event, skip_first_n, without_repeated_keys
 from courtline.plans.dictionary import name_dictionary_table
 from courtline.plans.features import ORDER, wide_features
-from courtline.plans.players import clean_player_games
+from courtline.plans.players import FORM_COLUMNS, NEXT_GAME_FORM_SQL, NEXT_GAME_SQL, clean_player_games, next_game_form_rows, player_games_of
 from courtline.plans.reference_sql import CLOSING_QUOTES_CTES, PLAYED_PLAYER_GAMES_CTES
 from courtline.plans.settlement import keyed_player_games
 from courtline.plans.teams import opponent_pairs_of, team_wide_features
@@ -27,6 +27,8 @@ LABELLED_MARKET_COLUMNS = ["market", "name_key", "quote_day", "point", "over_pri
                            "game_id", "player_id", "actual", "over", "prior_game_id"]
 # Markets besides points, with the box-score column that settles each.
 OTHER_MARKETS = {"player_rebounds": "reb", "player_assists": "ast", "player_threes": "fgthree_m"}
+NEXT_GAME_COLUMNS = ["name_key", "quote_day", "game_id", "player_id", "point", "over_price", "under_price", "over",
+                     "form_game_id", "form_game_date", *FORM_COLUMNS]
 LABELLED_TABLE = "labelled_odds"
 TRAINING_TABLE = "training_table"
 TRAINING_IDS = ["game_id", "player_id", "player", "game_date", "season_start_year", "team",
@@ -56,7 +58,7 @@ def labelled_quotes(prop_quotes: DataFrame, box_scores: DataFrame, dictionary: D
 def labelled_market_quotes(prop_quotes: DataFrame, box_scores: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Closing rebounds, assists and threes quotes labelled with that day's game result and the prior game id."""
     quotes = odds.last_quote_per_day(odds.fold_quotes(prop_quotes.where(F.col("market").isin(*OTHER_MARKETS)), dictionary=dictionary))
-    games = keyed_player_games(box_scores, dictionary).select(
+    games = without_repeated_keys(clean_player_games(box_scores, dictionary), ["name_key", "game_date"]).select(
         "name_key", F.col("game_date").alias("quote_day"), "game_id", "player_id", *OTHER_MARKETS.values())
     actual = F.coalesce(*[F.when(F.col("market") == market, F.col(stat)) for market, stat in OTHER_MARKETS.items()])
     labelled = quotes.join(games, ["name_key", "quote_day"]).withColumn("actual", actual.cast("long"))
@@ -86,6 +88,27 @@ def labelled_odds(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*LABELLED_COLUMNS)
 
 
+def quotes_with_form(labelled: DataFrame, games: DataFrame) -> DataFrame:
+    """Labelled quotes with the player's form after the game before the quoted one.
+
+    ``games`` are played player-games.  A form row belongs to the quote on its player's next
+    game, so the quoted game never describes itself, a player's first game has no row, and a
+    last game waits for the next quote.  A name that stands for several games that day is left out.
+    """
+    form = next_event(next_game_form_rows(games), "player_id", ORDER, {"game_id": "next_game_id"})
+    form = form.select("player_id", F.col("next_game_id").alias("game_id"), F.col("game_id").alias("form_game_id"),
+                       F.col("game_date").alias("form_game_date"), *FORM_COLUMNS)
+    quotes = without_repeated_keys(labelled, ["name_key", "quote_day"])
+    return quotes.join(form, ["player_id", "game_id"]).select(*NEXT_GAME_COLUMNS)
+
+
+def next_game_join(spark: SparkSession, root: str) -> DataFrame:
+    """Write each labelled points quote with the player's form before that game: rows to train classifiers on."""
+    path = f"{store_dir(spark, root)}/next_game_rows"
+    overwrite(quotes_with_form(labelled_odds_frame(spark, root), player_games_of(spark, root)), path)
+    return spark.read.parquet(path).select(*NEXT_GAME_COLUMNS)
+
+
 def training_rows(box_scores: DataFrame, team_logs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Wide training rows: player features, own team and opponent features, warm-up dropped, weighted."""
     players = wide_features(clean_player_games(box_scores, dictionary).drop("season", "season_start_year"),
@@ -191,3 +214,11 @@ FROM closing c JOIN keyed_games g ON g.name_key = c.name_key AND g.game_date = c
 WHERE c.market = 'player_points'
 """
 
+# Reference SQL (DuckDB) of next_game_join.
+NEXT_GAME_JOIN_SQL = f"""
+SELECT q.name_key, q.quote_day, q.game_id, q.player_id, q.point, q.over_price, q.under_price, q.over,
+       f.game_id AS form_game_id, f.game_date AS form_game_date, {", ".join("f." + c for c in FORM_COLUMNS)}
+FROM (SELECT * FROM ({LABELLED_ODDS_SQL}) QUALIFY count(*) OVER (PARTITION BY name_key, quote_day) = 1) q
+JOIN ({NEXT_GAME_SQL}) n ON n.player_id = q.player_id AND n.next_game_id = q.game_id
+JOIN ({NEXT_GAME_FORM_SQL}) f ON f.player_id = n.player_id AND f.game_id = n.game_id
+"""
