@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from courtline.plans.corrections import corrected_stats, turned_picks
+from courtline.plans.corrections import corrected_stats, graded_lines, turned_picks
 from courtline.schema import BOX_SCORE_FIELDS
 
 DAY = dt.date(2027, 1, 5)
@@ -32,6 +32,13 @@ def test_first_and_last_payload_are_compared(spark, tiny):
     assert len(others) == len(BOX_SCORE_FIELDS) - 1 and all((x.game_id, x.player_id, x.old_value) == ("absent", 3, None) for x in others)
 
 
+def test_lines_reach_the_player_game_and_statistic(spark):
+    picks = spark.createDataFrame([("threes_made", "a", DAY, 2.5), ("points", "a", DAY, 20.5), ("points", "b", DAY, 9.5)],
+                                  "market string, name_key string, pick_day date, line double")
+    games = spark.createDataFrame([("a", DAY, "g", 1), ("b", dt.date(2027, 1, 4), "f", 2)], "name_key string, game_date date, game_id string, player_id long")
+    assert sorted(map(tuple, graded_lines(picks, games).collect())) == [("g", 1, "fgthree_m", 2.5), ("g", 1, "pts", 20.5)]
+
+
 def test_picks_turn_where_the_line_lies_between(spark):
     corrections = spark.createDataFrame(
         [("g", 1, "reb", DAY, 6.0, 7.0), ("g", 1, "pts", DAY, 6.0, 7.0), ("g", 2, "reb", DAY, None, 7.0), ("g", 3, "reb", DAY, 7.0, None)],
