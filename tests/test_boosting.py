@@ -102,3 +102,21 @@ def test_odd_tables(spark):
     assert fit_boosted_trees(table, [Fit(SETTING)], ["id"])[0][0].predict(np.zeros((2, 2))).tolist() == [0, 0]
     flat = spark.createDataFrame([(k, [1.0, None], 5.0, 1.0, 0) for k in range(30)], "id int, x array<double>, y double, weight double, part int")
     assert np.allclose(fit_boosted_trees(flat, [Fit(SETTING)], ["id"])[0][0].predict(np.array([[1.0, np.nan]])), 5)
+
+
+def test_more_rows_than_all_tasks_hold_together(spark, planted, monkeypatch):
+    whole = fit_boosted_trees(as_table(spark, *planted), [Fit(Setting(trees=2, num_leaves=4))], ["id"])
+    monkeypatch.setattr(boosting, "ROWS_TOGETHER", 10)
+    (trees, _), = fit_boosted_trees(as_table(spark, *planted), [Fit(Setting(trees=2, num_leaves=4))], ["id"])
+    assert np.allclose(trees.predict(planted[0]), whole[0][0].predict(planted[0]))
+
+
+def test_leaves_that_stay_whole_are_not_counted(spark, planted, monkeypatch):
+    counted = []
+    monkeypatch.setattr(boosting, "side_by_side", lambda fits, add_up, plain=boosting.side_by_side: plain(fits, lambda x: counted.append(x.size) or add_up(x)))
+    x, y, w = planted
+    edges = boosting.bin_edges(x, lambda local: local[None])
+    bins = np.stack([np.searchsorted(e, v) for e, v in zip(edges, x.T)]).astype("u1")
+    table = boosting.Table(bins, y, w, np.zeros(len(y)), 0)
+    boosting.side_by_side([boosting._grow(table, edges, Fit(Setting(trees=5, num_leaves=2)), "squared")], lambda local: local)
+    assert sum(size >= 3 * 3 * boosting.BINS for size in counted) == 5
