@@ -94,3 +94,11 @@ def test_logistic_probabilities_are_the_exact_solution(spark, planted):
         ridge = np.diag([1.0, 1.0, 1.0, 0.0])
         w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
     assert np.abs(rows["proba"] - 1 / (1 + np.exp(-x @ w))).max() < 1e-7
+
+
+def test_calibration_fits_no_model_that_it_does_not_use(spark, planted, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(classification, "fit_logistic", lambda rows, learn, **more: fitted.append(len(learn)) or fit_logistic(rows, learn, **more))
+    data = planted.withColumn("quote_day", F.lit("2025-01-01").cast("date"))
+    model = classification.fit_calibrated("logistic", classification.with_vector(data, ["a", "b", "c"]))
+    assert len(model.pairs) == 5 and fitted == [5, 5]
