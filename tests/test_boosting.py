@@ -120,3 +120,12 @@ def test_leaves_that_stay_whole_are_not_counted(spark, planted, monkeypatch):
     table = boosting.Table(bins, y, w, np.zeros(len(y)), 0)
     boosting.side_by_side([boosting._grow(table, edges, Fit(Setting(trees=5, num_leaves=2)), "squared")], lambda local: local)
     assert sum(size >= 3 * 3 * boosting.BINS for size in counted) == 5
+
+
+def test_cuts_with_nothing_on_one_side_gain_nothing():
+    # the bins' second derivatives add up to a little more than the node's own sum, as rounding can leave them
+    held = np.zeros((3, 2, boosting.BINS))
+    held[:, 0, 3], held[:, 0, 9] = (-2.0, 0.1, 5), (2.0, 0.2, 5)
+    held[:, 1, 0] = 0.0, 0.3, 10
+    (gain,), (best,), (left,) = boosting.best_cuts([held], [np.array([0.0, 0.3 - 1e-12, 10])], Setting(min_child_samples=5))
+    assert best == 3 and left.tolist() == [-2.0, 0.1, 5] and abs(gain - (4 / 0.1 + 4 / 0.2)) < 1e-6
