@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from courtline.plans import backtest, players, quotes, settlement, teams, training
+from courtline.sources import odds
 
 
 def plan_of(df) -> str:
@@ -38,3 +39,12 @@ def test_closing_line_keeps_top_row_before_shuffle(spark, data_dir):
     plan = plan_of(quotes.daily_last_quotes(spark, f"{data_dir}/sf0.01"))
     assert plan.count("WindowGroupLimit") >= 2
     assert "PartialAggregate" in plan or "HashAggregate" in plan
+
+
+def test_market_profile_compares_a_bounded_number_of_keys_in_a_task(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("'m' AS market", "string(id) AS event_id", "'b' AS bookmaker", "' Al ' AS player", "'Over' AS side",
+                                      "'-110' AS price", "1.5D AS point", "timestamp_ntz '2026-01-01 00:00:00' AS fetched_at")
+    monkeypatch.setattr(odds, "KEYS_TOGETHER", 2)
+    profile = odds.market_profile(rows)
+    assert ", 20), REPARTITION_BY_NUM" in plan_of(profile)
+    assert [tuple(r)[:4] + tuple(r)[5:] for r in profile.collect()] == [("m", 40, 0, 1, False)]
