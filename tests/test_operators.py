@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators import linalg
 from courtline.operators.joins import prior_event_id
-from courtline.operators.positions import contiguous_folds, global_positions, walk_forward
+from courtline.operators.positions import contiguous_folds, global_positions, row_at, walk_forward
 from courtline.operators.statistics import exact_quantile_edges, mutual_information, binned
 from courtline.operators.windows import capped_season_means, form_features, prior_features
 
@@ -98,3 +98,11 @@ def test_quantile_edges_and_mutual_information(spark):
     pairs = bx.withColumn("ybin", F.col("bin"))
     mi = mutual_information(pairs).first()["mi"]
     assert mi == pytest.approx(np.log(10))
+
+
+def test_row_at_a_position(spark):
+    rows = spark.createDataFrame([(k // 7, k % 7 // 2, k % 2 + 10 * (k % 7)) for k in range(40)], "a int, b int, c int")
+    order = ["a", "b", "c"]
+    ranked = sorted(tuple(r) for r in rows.collect())
+    assert [tuple(row_at(rows, order, k).values()) for k in (0, 8, 39)] == [ranked[k] for k in (0, 8, 39)]
+    assert row_at(rows, order, 40) is None
